@@ -85,6 +85,8 @@ STORED_FIELDS = _schema(
     ("body", S),
     ("title_stored", B),
     ("body_stored", B),
+    ("title_dl", I),
+    ("body_dl", I),
 )
 COMMIT_MARKERS = _schema(("index_id", S), ("commit_id", L), ("committed_at", TS))
 
