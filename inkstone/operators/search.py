@@ -25,7 +25,7 @@ from inkstone.functions.scan import running_aggregate
 from inkstone.functions.text import distinct_tokens, token_count
 from inkstone.operators import indexing
 from inkstone.operators.versions import (
-    END_OF_TIME,
+    end_of_time,
     VERSION_KEY,
     distinct_commits,
     field_flags,
@@ -153,7 +153,7 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
     )
     reqs = requests.select(
         "index_id",
-        F.coalesce("as_of", END_OF_TIME).alias("t"),
+        F.coalesce("as_of", end_of_time()).alias("t"),
         F.lit(0).cast("long").alias("d_docs"),
         F.lit(0).cast("long").alias("d_title"),
         F.lit(0).cast("long").alias("d_body"),

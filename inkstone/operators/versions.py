@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_KEY = ["index_id", "commit_id", "doc_id"]
-# Stand-in for "no upper bound" when comparing commit times.
-END_OF_TIME = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+
+
+def end_of_time() -> Column:
+    """Stand-in for "no upper bound" when comparing commit times."""
+    return F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
 
 
 def distinct_commits(commit_log: DataFrame) -> DataFrame:
