@@ -348,3 +348,31 @@ def expected_commit_docs(feed: DataFrame, commits: DataFrame) -> DataFrame:
     v = published_versions(feed, commits)
     return v.groupBy("index_id", "commit_id").agg(F.count(F.lit(1)).alias("expected_docs"))
 
+
+
+# Plain-SQL restatements (DuckDB) used by the tests as independent checks.
+DEDUPE_DOCUMENT_FEED_SQL = """
+SELECT index_id, doc_id, commit_id, title, body, added_at, count(*) AS n_copies
+FROM doc_feed GROUP BY ALL
+"""
+
+COMMIT_ACTIVITY_DAILY_SQL = """
+WITH c AS (SELECT index_id, commit_id, min(committed_at) AS committed_at FROM commit_log GROUP BY ALL),
+d AS (SELECT index_id, commit_id, count(DISTINCT doc_id) AS n FROM doc_feed GROUP BY ALL)
+SELECT c.index_id, c.committed_at::DATE AS day, count(*) AS n_commits,
+       coalesce(sum(d.n), 0)::BIGINT AS n_docs
+FROM c LEFT JOIN d USING (index_id, commit_id) GROUP BY ALL
+"""
+
+LATE_DOCUMENT_ARRIVALS_SQL = """
+WITH f AS (SELECT index_id, added_at, row_number() OVER () AS pos FROM doc_feed),
+s AS (
+  SELECT *, max(added_at) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM f
+),
+l AS (SELECT index_id, greatest(coalesce(epoch_us(seen) - epoch_us(added_at), 0), 0) AS late_us FROM s)
+SELECT index_id, count(*) AS n_rows,
+       sum(CASE WHEN late_us > 3600000000 THEN 1 ELSE 0 END)::BIGINT AS n_late_1h,
+       (max(late_us) // 1000000)::BIGINT AS max_lateness_s
+FROM l GROUP BY index_id
+"""
