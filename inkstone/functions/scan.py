@@ -10,7 +10,9 @@ Aggregates supported: ``sum``, ``max`` and ``min`` (structs compare field by fie
 of a struct gives the lexicographically greatest, for example the latest commit).
 
 The order must be total within a key (add a unique tie-breaker), otherwise the order of tied
-rows, and so the result, would not be deterministic.
+rows, and so the result, would not be deterministic. The blocked rows are checkpointed to the
+shared folder, which also cuts the lineage: a lost executor never forces the range shuffle to
+be redone with different block boundaries.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkstone.session import ensure_checkpoint_dir
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -55,6 +59,10 @@ def running_aggregate(
     ranged = vals.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
         "_blk", F.spark_partition_id()
     )
+    # The block number comes from the physical partition, so both uses below must see the
+    # same partitioning: write it once to the shared checkpoint folder and read it back.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
 
     block_totals = ranged.groupBy("_blk", *keys).agg(
         *[_AGG[kind](f"_v_{name}").alias(f"_b_{name}") for name, (kind, _) in aggs.items()]
