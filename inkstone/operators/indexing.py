@@ -74,10 +74,10 @@ def field_totals(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
 
 
 def stored_fields(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
-    """One row per version of a declaring index: the stored title and body (null when that
-    field is not stored) and the flags."""
+    """One row per version: the stored title and body (null when that field is not stored,
+    or the index declares no fields) and the flags."""
     flags = field_flags(index_fields)
-    return versions.join(flags, "index_id").select(
+    return versions.join(flags, "index_id", "left").select(
         *VERSION_KEY,
         F.when(F.col("title_stored"), F.col("title")).alias("title"),
         F.when(F.col("body_stored"), F.col("body")).alias("body"),

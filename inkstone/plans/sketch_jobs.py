@@ -32,9 +32,14 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct terms per index over all indexed fields of its newest snapshot."""
     win, fields = _winners(spark, root)
     tok = indexing.tokenized_fields(win, fields)
-    return tok.select("index_id", F.explode_outer("tokens").alias("term")).groupBy("index_id").agg(
+    est = tok.select("index_id", F.explode_outer("tokens").alias("term")).groupBy("index_id").agg(
         F.approx_count_distinct("term", DISTINCT_RSD).cast("long").alias("est_terms")
     )
+    # Indexes with documents but no indexed field have an empty vocabulary.
+    indexes = win.select("index_id").distinct()
+    return indexes.join(est, "index_id", "left").select(
+        "index_id", F.coalesce("est_terms", F.lit(0)).cast("long").alias("est_terms")
+    )
 
 
 def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
