@@ -53,7 +53,11 @@ def postings(versions: DataFrame, index_fields: DataFrame, terms: DataFrame | No
     With ``terms`` (columns ``index_id``, ``term``), only postings of those terms are kept;
     the filter runs before the shuffle, so a search pays only for its query words.
     """
-    tok = tokenized_fields(versions, index_fields)
+    return postings_from_tokens(tokenized_fields(versions, index_fields), terms)
+
+
+def postings_from_tokens(tok: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """Postings of already tokenized fields (see :func:`tokenized_fields`)."""
     exploded = tok.select(*VERSION_KEY, "field", "dl", F.explode("tokens").alias("term"))
     if terms is not None:
         exploded = exploded.join(terms.select("index_id", "term").distinct(), ["index_id", "term"], "left_semi")
@@ -66,10 +70,23 @@ def postings(versions: DataFrame, index_fields: DataFrame, terms: DataFrame | No
 
 def field_totals(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
     """Per index, commit and indexed field: distinct documents and summed token counts."""
-    tok = tokenized_fields(versions, index_fields)
+    return totals_from_tokens(tokenized_fields(versions, index_fields))
+
+
+def totals_from_tokens(tok: DataFrame) -> DataFrame:
+    """Field totals of already tokenized fields."""
     return tok.groupBy("index_id", "commit_id", "field").agg(
         # Versions are distinct per (index, commit, doc), so a row count is a distinct count.
-        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("dl").cast("long")).alias("n_tokens")
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum(F.col("dl").cast("long")).alias("n_tokens"),
+    )
+
+
+def field_lengths(tok: DataFrame) -> DataFrame:
+    """Per version: token counts of its indexed title and body (0 when not indexed)."""
+    return tok.groupBy(*VERSION_KEY).agg(
+        F.coalesce(F.max(F.when(F.col("field") == "title", F.col("dl"))), F.lit(0)).alias("title_dl"),
+        F.coalesce(F.max(F.when(F.col("field") == "body", F.col("dl"))), F.lit(0)).alias("body_dl"),
     )
 
 
