@@ -88,7 +88,11 @@ STORED_FIELDS = _schema(
     ("title_dl", I),
     ("body_dl", I),
 )
-COMMIT_MARKERS = _schema(("index_id", S), ("commit_id", L), ("committed_at", TS))
+COMMIT_MARKERS = _schema(("index_id", S), ("commit_id", L), ("committed_at", TS), ("batch", S))
+
+# Data tables of a written index carry the build run ("batch") that wrote them as their
+# partition column; a commit marker names the batch that holds the commit.
+BATCH = T.StructField("batch", S, True)
 
 INDEX_SCHEMAS: dict[str, T.StructType] = {
     "postings": POSTINGS,

@@ -46,7 +46,7 @@ def test_unmarked_commit_is_invisible_and_rebuilt(spark, root):
     damaged = _fresh(spark)
     mk.join(dropped, ["index_id", "commit_id"], "left_anti").write.parquet(f"{damaged}/commits")
     for t in index_store.DATA_TABLES:
-        index_store.read_index_table(spark, target, t).write.partitionBy("index_id", "commit_id").parquet(f"{damaged}/{t}")
+        index_store.read_index_table(spark, target, t).write.partitionBy("batch").parquet(f"{damaged}/{t}")
     partial = index_store.visible_postings(spark, damaged)
     assert partial.count() < len(whole)
     report = index_jobs.verify_index_integrity(spark, root, damaged)
