@@ -24,6 +24,8 @@ from inkstone.operators.versions import (
     with_validity,
 )
 from inkstone.plans.common import load
+from inkstone.plans.duck import VERSIONS_CTE, tok
+from inkstone.plans.duck import has_word as duck_has_word
 
 TOP_TERMS = 20
 
@@ -376,3 +378,146 @@ SELECT index_id, count(*) AS n_rows,
        (max(late_us) // 1000000)::BIGINT AS max_lateness_s
 FROM l GROUP BY index_id
 """
+
+# Field rows of published versions: one per version and declared field, with its tokens.
+_FIELD_ROWS = f"""
+WITH {VERSIONS_CTE},
+frows AS (
+  SELECT v.index_id, v.commit_id, v.doc_id, v.committed_at, v.valid_to, f.field_name AS field,
+         CASE f.field_name WHEN 'title' THEN v.title WHEN 'body' THEN v.body END AS text,
+         f.indexed, f.stored
+  FROM valid v JOIN fields f ON f.index_id = v.index_id
+),
+toks AS (
+  SELECT *, {tok('text')} AS tokens FROM frows WHERE indexed
+),
+post AS (
+  SELECT index_id, commit_id, doc_id, field, term, count(*) AS tf, any_value(dl) AS dl,
+         any_value(valid_to) AS valid_to
+  FROM (SELECT *, len(tokens) AS dl, unnest(tokens) AS term FROM toks)
+  GROUP BY index_id, commit_id, doc_id, field, term
+)"""
+
+INGEST_DOCUMENTS_SQL = _FIELD_ROWS + """
+SELECT index_id, commit_id, doc_id, field, text, indexed, stored FROM frows
+"""
+
+TOKENIZE_FIELDS_SQL = _FIELD_ROWS + """
+SELECT index_id, commit_id, doc_id, field, tokens, len(tokens)::INT AS dl FROM toks
+"""
+
+FIELD_STATISTICS_SQL = _FIELD_ROWS + """
+SELECT index_id, commit_id, field, count(DISTINCT doc_id) AS n_docs,
+       sum(len(tokens))::BIGINT AS n_tokens
+FROM toks GROUP BY ALL
+"""
+
+BUILD_SEARCH_INDEX_SQL = _FIELD_ROWS + """
+SELECT index_id, commit_id, doc_id, field, term, tf, dl::INT AS dl FROM post
+"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = _FIELD_ROWS + """
+SELECT index_id, field, term, count(*) AS df, sum(tf)::BIGINT AS cf FROM post
+WHERE valid_to IS NULL GROUP BY ALL
+"""
+
+TOP_TERMS_PER_INDEX_SQL = _FIELD_ROWS + """,
+d AS (SELECT index_id, term, count(DISTINCT doc_id) AS df FROM post WHERE valid_to IS NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY index_id ORDER BY df DESC, term) AS rank FROM d)
+SELECT index_id, rank::INT AS rank, term, df FROM r WHERE rank <= 20
+"""
+
+VOCABULARY_SIZE_PER_INDEX_SQL = _FIELD_ROWS + """
+SELECT t.index_id, t.field, count(DISTINCT p.term) AS n_terms
+FROM toks t LEFT JOIN post p USING (index_id, commit_id, doc_id, field)
+WHERE t.valid_to IS NULL GROUP BY t.index_id, t.field
+"""
+
+COMPACT_INDEX_SQL = _FIELD_ROWS + """
+SELECT index_id, doc_id, field, term, commit_id, tf, dl::INT AS dl FROM post WHERE valid_to IS NULL
+"""
+
+INDEX_CORPUS_SUMMARY_SQL = f"""
+WITH {VERSIONS_CTE},
+w AS (SELECT *, len({tok('title')}) AS t, len({tok('body')}) AS b FROM valid)
+SELECT index_id,
+       count(*) FILTER (WHERE valid_to IS NULL) AS n_docs,
+       count(DISTINCT commit_id) AS n_commits,
+       coalesce(sum(t) FILTER (WHERE valid_to IS NULL), 0)::BIGINT AS title_tokens,
+       coalesce(sum(b) FILTER (WHERE valid_to IS NULL), 0)::BIGINT AS body_tokens,
+       coalesce(sum(b) FILTER (WHERE valid_to IS NULL), 0)
+         / count(*) FILTER (WHERE valid_to IS NULL) AS avg_body_tokens,
+       count(*) FILTER (WHERE valid_to IS NULL AND b = 0) AS n_empty_body
+FROM w GROUP BY index_id
+"""
+
+SCHEMA_FIELD_COVERAGE_SQL = f"""
+WITH {VERSIONS_CTE},
+w AS (
+  SELECT index_id, count(*) AS n_docs,
+         count(*) FILTER (WHERE {duck_has_word('title')}) AS tf,
+         count(*) FILTER (WHERE {duck_has_word('body')}) AS bf
+  FROM valid WHERE valid_to IS NULL GROUP BY index_id
+)
+SELECT f.index_id, f.field_name, f.indexed, f.stored, w.n_docs,
+       (CASE f.field_name WHEN 'title' THEN w.tf WHEN 'body' THEN w.bf ELSE 0 END)::BIGINT AS n_filled,
+       (CASE f.field_name WHEN 'title' THEN w.tf WHEN 'body' THEN w.bf ELSE 0 END) / w.n_docs AS coverage
+FROM fields f JOIN w USING (index_id)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {VERSIONS_CTE},
+snaps AS (
+  SELECT index_id, doc_id,
+         arg_max(commit_id, (committed_at, commit_id))
+           FILTER (WHERE committed_at <= TIMESTAMP '{DEFAULT_DIFF_FROM}') AS old_commit_id,
+         arg_max(commit_id, (committed_at, commit_id))
+           FILTER (WHERE committed_at <= TIMESTAMP '{DEFAULT_DIFF_TO}') AS new_commit_id
+  FROM versions GROUP BY ALL
+)
+SELECT index_id, doc_id, CASE WHEN old_commit_id IS NULL THEN 'added' ELSE 'replaced' END AS change,
+       old_commit_id, new_commit_id
+FROM snaps WHERE new_commit_id IS NOT NULL AND old_commit_id IS DISTINCT FROM new_commit_id
+"""
+
+RESENT_DOCUMENT_IDS_SQL = f"""
+WITH {VERSIONS_CTE}
+SELECT index_id, doc_id, count(*) AS n_versions,
+       arg_max(commit_id, (committed_at, commit_id)) AS winning_commit_id,
+       count(DISTINCT coalesce('v' || body, 'null')) > 1 AS body_changed
+FROM versions GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNPUBLISHED_COMMITS_SQL = """
+SELECT index_id, commit_id, count(DISTINCT doc_id) AS n_docs, min(added_at) AS first_added,
+       max(added_at) AS last_added
+FROM doc_feed f
+WHERE NOT EXISTS (SELECT 1 FROM commit_log c WHERE c.index_id = f.index_id AND c.commit_id = f.commit_id)
+GROUP BY ALL
+"""
+
+COMMIT_PUBLISH_LATENCY_SQL = """
+WITH c AS (SELECT index_id, commit_id, min(committed_at) AS committed_at FROM commit_log GROUP BY ALL),
+d AS (SELECT index_id, commit_id, count(DISTINCT doc_id) AS n, min(added_at) AS first FROM doc_feed GROUP BY ALL)
+SELECT c.index_id, c.commit_id, c.committed_at, coalesce(d.n, 0)::BIGINT AS n_docs,
+       (epoch_us(c.committed_at) - epoch_us(d.first)) / 1e6 AS latency_s
+FROM c LEFT JOIN d USING (index_id, commit_id)
+"""
+
+VALIDATE_DOCUMENT_FEED_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER () AS pos FROM doc_feed),
+g AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY index_id, doc_id, commit_id, title, body, added_at ORDER BY pos) AS copy_no
+  FROM f
+)
+SELECT index_id, doc_id, commit_id,
+  CASE WHEN index_id NOT IN (SELECT index_id FROM index_fields) THEN 'no_schema'
+       WHEN commit_id NOT IN (SELECT commit_id FROM commit_log) THEN 'unpublished'
+       WHEN NOT EXISTS (SELECT 1 FROM commit_log c WHERE c.commit_id = g.commit_id
+                        AND c.index_id = g.index_id) THEN 'commit_index_mismatch'
+       WHEN copy_no > 1 THEN 'duplicate'
+       WHEN NOT {duck_has_word('title')} AND NOT {duck_has_word('body')} THEN 'empty'
+  END AS reason
+FROM g
+"""
