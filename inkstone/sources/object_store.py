@@ -1,0 +1,50 @@
+"""Listing an object store (or any Hadoop file system folder) as a table.
+
+``store_listing`` returns the same columns as an exported ``object_listing`` table, so every
+storage job runs unchanged on a live listing. The listing is done by Spark's ``binaryFile``
+source with only path, length and modification time selected, so no file content is read;
+listing itself is distributed by Spark's parallel file index for large folders.
+
+Spark's file index never lists names starting with '.' or '_' (lock files, temporary files),
+so a live listing cannot show those; exported listings can.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def store_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Files under ``root`` as (object_key, size_bytes, last_modified, etag), keys relative
+    to ``root``."""
+    base = root.rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    # Paths come back fully qualified (scheme and authority); keep what follows the root.
+    prefix = _unqualified(base)
+    rel = F.substring(
+        F.col("path"), F.locate(prefix, F.col("path")) + F.lit(len(prefix)), F.length("path")
+    )
+    return files.select(
+        rel.alias("object_key"),
+        F.col("length").cast("long").alias("size_bytes"),
+        F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(
+            "last_modified"
+        ),
+        F.lit(None).cast("string").alias("etag"),
+    )
+
+
+def _unqualified(path: str) -> str:
+    """The path part of a URI-like location (drops ``scheme://authority``)."""
+    if "://" in path:
+        rest = path.split("://", 1)[1]
+        return "/" + rest.split("/", 1)[1] if "/" in rest else "/"
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    return path
