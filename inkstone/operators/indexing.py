@@ -39,21 +39,24 @@ def field_rows(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
     )
 
 
-def tokenized_fields(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
-    """One row per version and indexed field: token list in text order and its length."""
+def tokenized_fields(versions: DataFrame, index_fields: DataFrame, tokenizer=tokens) -> DataFrame:
+    """One row per version and indexed field: token list in text order and its length.
+    ``tokenizer`` maps a text column to its token array."""
     rows = field_rows(versions, index_fields).where("indexed")
-    return rows.select(*VERSION_KEY, "field", tokens("text").alias("tokens")).withColumn(
+    return rows.select(*VERSION_KEY, "field", tokenizer("text").alias("tokens")).withColumn(
         "dl", F.size("tokens").cast("int")
     )
 
 
-def postings(versions: DataFrame, index_fields: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+def postings(
+    versions: DataFrame, index_fields: DataFrame, terms: DataFrame | None = None, tokenizer=tokens
+) -> DataFrame:
     """One row per version, indexed field and distinct term: ``tf`` and the field's ``dl``.
 
     With ``terms`` (columns ``index_id``, ``term``), only postings of those terms are kept;
     the filter runs before the shuffle, so a search pays only for its query words.
     """
-    return postings_from_tokens(tokenized_fields(versions, index_fields), terms)
+    return postings_from_tokens(tokenized_fields(versions, index_fields, tokenizer), terms)
 
 
 def postings_from_tokens(tok: DataFrame, terms: DataFrame | None = None) -> DataFrame:

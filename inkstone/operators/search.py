@@ -15,14 +15,15 @@ since the matched postings of a term are exactly its postings in the request's s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkstone.functions import bm25
 from inkstone.functions.scan import running_aggregate
-from inkstone.functions.text import distinct_tokens, token_count
+from inkstone.functions.text import tokens
 from inkstone.operators import indexing
 from inkstone.operators.versions import (
     end_of_time,
@@ -46,6 +47,9 @@ class SearchIndex:
     commits:  index_id, commit_id, committed_at (published commits)
     stored:   index_id, commit_id, doc_id, title, body (null where not stored)
     fields:   index_id, field_name, position, indexed, stored (declared schema)
+
+    ``tokenizer`` turns query text into terms exactly as the documents were tokenized;
+    ``length_norm``, when set, maps a field length to the value scoring uses for it.
     """
 
     postings: DataFrame
@@ -53,6 +57,8 @@ class SearchIndex:
     commits: DataFrame
     stored: DataFrame
     fields: DataFrame
+    tokenizer: Callable[[Column | str], Column] = tokens
+    length_norm: Callable[[Column], Column] | None = None
 
 
 def index_from_feed(
@@ -60,20 +66,24 @@ def index_from_feed(
     commit_log: DataFrame,
     index_fields: DataFrame,
     terms: DataFrame | None = None,
+    tokenizer: Callable[[Column | str], Column] = tokens,
+    length_norm: Callable[[Column], Column] | None = None,
 ) -> SearchIndex:
     """Derive the index frames straight from the feed. With ``terms`` (index_id, term),
     postings are limited to those terms."""
     versions = published_versions(doc_feed, commit_log)
     return SearchIndex(
-        postings=indexing.postings(versions, index_fields, terms),
+        postings=indexing.postings(versions, index_fields, terms, tokenizer),
         versions=versions.select(
             *VERSION_KEY,
-            token_count("title").alias("title_dl"),
-            token_count("body").alias("body_dl"),
+            F.size(tokenizer("title")).cast("int").alias("title_dl"),
+            F.size(tokenizer("body")).cast("int").alias("body_dl"),
         ),
         commits=distinct_commits(commit_log),
         stored=indexing.stored_fields(versions, index_fields),
         fields=index_fields.dropDuplicates(["index_id", "field_name"]),
+        tokenizer=tokenizer,
+        length_norm=length_norm,
     )
 
 
@@ -86,10 +96,13 @@ def effective_top_k(col: str = "top_k") -> F.Column:
     return F.coalesce(F.col(col), F.lit(DEFAULT_TOP_K))
 
 
-def request_terms(requests: DataFrame) -> DataFrame:
+def request_terms(requests: DataFrame, tokenizer: Callable[[Column | str], Column] = tokens) -> DataFrame:
     """One row per request and distinct query term. Nothing in the text is an operator."""
     return requests.select(
-        "request_id", "index_id", "as_of", F.explode(distinct_tokens("query_text")).alias("term")
+        "request_id",
+        "index_id",
+        "as_of",
+        F.explode(F.array_distinct(tokenizer("query_text"))).alias("term"),
     )
 
 
@@ -228,7 +241,7 @@ def matched_postings(requests: DataFrame, index: SearchIndex) -> DataFrame:
 
     Columns: request_id, index_id, doc_id, commit_id, field, term, tf, dl.
     """
-    terms = request_terms(requests)
+    terms = request_terms(requests, index.tokenizer)
     vv = versions_valid(index).select(*VERSION_KEY, "valid_from", "valid_to")
     hits = terms.join(index.postings, ["index_id", "term"])
     return hits.join(vv, VERSION_KEY).where(visible("as_of")).select(
@@ -255,6 +268,7 @@ def score_breakdown(requests: DataFrame, index: SearchIndex) -> DataFrame:
         .otherwise(F.lit(0))
     )
     avgdl = field_tokens.cast("double") / F.col("n_docs").cast("double")
+    dl = F.col("dl") if index.length_norm is None else index.length_norm(F.col("dl"))
     return rows.select(
         "request_id",
         "index_id",
@@ -269,7 +283,7 @@ def score_breakdown(requests: DataFrame, index: SearchIndex) -> DataFrame:
         avgdl.alias("avgdl"),
     ).withColumn(
         "contribution",
-        bm25.contribution(F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl")),
+        bm25.contribution(F.col("tf"), dl, F.col("df"), F.col("n_docs"), F.col("avgdl")),
     )
 
 

@@ -1,0 +1,77 @@
+"""Search with the conventions of the embedded full-text library the store keeps files for.
+
+The store's own search (``search_jobs``) defines tokens and BM25 exactly. The library that
+reads the stored index files differs in a few documented ways, reproduced here so its
+answers can be compared with ours:
+
+* Tokens are runs of alphanumeric characters (Unicode Alphabetic property or a number), cut
+  from the original text; tokens of 40 bytes or more (UTF-8) are dropped; the rest are
+  lower-cased one character at a time, so a capital sigma always becomes a medial sigma.
+* Field lengths are stored in one byte: lengths up to 39 are exact, longer ones are rounded
+  down to 24 plus a number with a 4-bit significand (as in Lucene's SmallFloat byte4 code).
+  Scoring uses the stored length and the exact average length.
+* Scores are single-precision floats; equal scores keep index order, which here is commit
+  order, then document id.
+
+Query text is taken as plain words, as everywhere in this library (no query syntax).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from inkstone.operators import search
+from inkstone.plans.common import load
+
+# Alphanumeric in the library's sense: the Alphabetic property or any number category.
+ALNUM_PATTERN = r"[\p{IsAlphabetic}\p{N}]+"
+MAX_TOKEN_BYTES = 40
+EXACT_LENGTHS = 40
+LENGTH_OFFSET = 24
+SIGNIFICAND_BITS = 4
+
+
+def library_tokens(text: Column | str) -> Column:
+    col = F.col(text) if isinstance(text, str) else text
+    raw = F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(ALNUM_PATTERN), F.lit(0))
+    kept = F.filter(raw, lambda t: F.octet_length(t) < MAX_TOKEN_BYTES)
+    return F.transform(kept, lambda t: F.lower(F.replace(t, F.lit("Σ"), F.lit("σ"))))
+
+
+def stored_length(dl: Column) -> Column:
+    """The length the library stores for a field of ``dl`` tokens (rounded down)."""
+    v = (dl - F.lit(LENGTH_OFFSET)).cast("long")
+    shift = F.greatest(F.floor(F.log2(v)).cast("int") - F.lit(SIGNIFICAND_BITS - 1), F.lit(0))
+    step = F.pow(F.lit(2), shift).cast("long")
+    rounded = (F.floor(v / step) * step).cast("long")
+    return F.when(dl < EXACT_LENGTHS, dl).otherwise(F.lit(LENGTH_OFFSET) + rounded)
+
+
+def library_parity_search(spark: SparkSession, root: str) -> DataFrame:
+    """Top-k hits of every request scored and ordered as the library would."""
+    requests, feed, commits, fields = load(
+        spark, root, "search_requests", "doc_feed", "commit_log", "index_fields"
+    )
+    reqs = search.distinct_requests(requests)
+    terms = search.request_terms(reqs, library_tokens).select("index_id", "term")
+    index = search.index_from_feed(feed, commits, fields, terms, library_tokens, stored_length)
+    parts = search.score_breakdown(reqs, index)
+    scored = parts.groupBy("request_id", "index_id", "doc_id").agg(
+        F.sum("contribution").cast("float").cast("double").alias("score"),
+        F.max("commit_id").alias("commit_id"),
+    )
+    order = index.commits.select("index_id", "commit_id", "committed_at")
+    w = Window.partitionBy("request_id").orderBy(
+        F.desc("score"), F.asc("committed_at"), F.asc("commit_id"), F.asc("doc_id")
+    )
+    ranked = (
+        scored.join(order, ["index_id", "commit_id"])
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= F.lit(search.max_top_k(reqs)))
+        .join(reqs.select("request_id", search.effective_top_k().alias("k")), "request_id")
+        .where(F.col("rank") <= F.col("k"))
+    )
+    return search.with_titles(ranked, index).select(
+        "request_id", "index_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "title"
+    )

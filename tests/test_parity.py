@@ -1,0 +1,50 @@
+from __future__ import annotations
+
+import bisect
+
+from pyspark.sql import functions as F
+
+from inkstone.plans import parity_jobs, search_jobs
+
+
+def _byte4_table() -> list[int]:
+    """Decoded one-byte lengths: 0..23 as is, then 24 plus a 4-bit-significand float."""
+
+    def decode(i: int) -> int:
+        bits, shift = i & 0x07, (i >> 3) - 1
+        return bits if shift == -1 else (bits | 0x08) << shift
+
+    return [b if b < 24 else 24 + decode(b - 24) for b in range(256)]
+
+
+def test_stored_length_rounds_down_to_the_one_byte_table(spark):
+    table = _byte4_table()
+    lengths = list(range(0, 300)) + [1000, 4097, 65_000, 1_000_003]
+    df = spark.createDataFrame([(n,) for n in lengths], "dl int")
+    got = [r[0] for r in df.select(parity_jobs.stored_length(F.col("dl"))).collect()]
+    want = [table[bisect.bisect_right(table, n) - 1] for n in lengths]
+    assert got == want
+
+
+def test_library_tokens_drop_long_words_and_fold_sigma(spark):
+    long_word = "a" * 40
+    df = spark.createDataFrame([(f"Hello-World {long_word} ΛΟΓΟΣ x9",)], "t string")
+    assert df.select(parity_jobs.library_tokens("t")).first()[0] == ["hello", "world", "λογοσ", "x9"]
+
+
+def test_parity_search_runs_and_ranks_by_score(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = parity_jobs.library_parity_search(spark, root)
+    ours = search_jobs.batch_search(spark, root)
+    assert got.columns == ours.columns
+    rows = got.collect()
+    assert rows
+    by_req: dict[int, list] = {}
+    for r in rows:
+        by_req.setdefault(r.request_id, []).append(r)
+    for hits in by_req.values():
+        hits.sort(key=lambda h: h.rank)
+        assert [h.rank for h in hits] == list(range(1, len(hits) + 1))
+        assert all(a.score >= b.score for a, b in zip(hits, hits[1:]))
+    # the same requests are answered, the same documents mostly found
+    assert {r.request_id for r in rows} == {r.request_id for r in ours.collect()}
