@@ -87,6 +87,27 @@ def index_from_feed(
     )
 
 
+# Up to this many distinct query words are pushed to the postings scan as a literal IN list.
+MAX_PUSHED_TERMS = 10_000
+
+
+def with_term_filter(index: SearchIndex, requests: DataFrame, max_terms: int = MAX_PUSHED_TERMS) -> SearchIndex:
+    """The index with its postings filtered to the requests' query words.
+
+    When the batch asks for at most ``max_terms`` distinct words they become a literal IN
+    filter that reaches the Parquet scan, where row groups of a term-sorted postings table
+    are skipped by their statistics. The word list is read with a limit, so its size is
+    bounded; beyond it the join alone restricts postings.
+    """
+    words = (
+        request_terms(requests, index.tokenizer).select("term").distinct().limit(max_terms + 1).collect()
+    )
+    if len(words) > max_terms:
+        return index
+    kept = index.postings.where(F.col("term").isin([w.term for w in words]))
+    return SearchIndex(kept, index.versions, index.commits, index.stored, index.fields, index.tokenizer, index.length_norm)
+
+
 def distinct_requests(search_requests: DataFrame) -> DataFrame:
     """One row per request_id; repeated requests are exact copies."""
     return search_requests.dropDuplicates(["request_id"])
