@@ -137,7 +137,8 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
     """Per request: the size and token totals of its snapshot and the commits it sees.
 
     Columns: request_id, index_id, as_of, n_docs, title_tokens, body_tokens, n_commits,
-    last_commit_id. A request for an unknown index gets zeros and a null commit. Without
+    last_commit_id, last_commit_at. A request for an unknown index gets zeros and a null
+    commit. Two requests with the same last commit see the same snapshot. Without
     ``with_tokens`` the token totals are 0 and no document text is tokenized.
     """
     vv = versions_valid(index)
@@ -215,6 +216,7 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
         F.coalesce("body_tokens", F.lit(0)).cast("long").alias("body_tokens"),
         F.coalesce("n_commits", F.lit(0)).cast("long").alias("n_commits"),
         F.col("last.c").alias("last_commit_id"),
+        F.col("last.t").alias("last_commit_at"),
     )
     return requests.select("request_id", "index_id", "as_of").join(stats, "request_id")
 
@@ -276,11 +278,24 @@ def score_breakdown(requests: DataFrame, index: SearchIndex) -> DataFrame:
     Columns: request_id, index_id, doc_id, commit_id, field, term, tf, dl, df, n_docs, avgdl,
     contribution.
     """
-    m = matched_postings(requests, index)
-    df = m.groupBy("request_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
     snap = request_snapshots(requests, index).select(
         "request_id", "n_docs", "title_tokens", "body_tokens"
     )
+    return contributions(request_terms(requests, index.tokenizer), snap, index)
+
+
+def contributions(terms: DataFrame, snap: DataFrame, index: SearchIndex) -> DataFrame:
+    """BM25 contributions of the postings matched by ``terms`` (request_id, index_id, as_of,
+    term), given each request's snapshot totals ``snap`` (request_id, n_docs, title_tokens,
+    body_tokens)."""
+    vv = versions_valid(index).select(*VERSION_KEY, "valid_from", "valid_to")
+    m = (
+        terms.join(index.postings, ["index_id", "term"])
+        .join(vv, VERSION_KEY)
+        .where(visible("as_of"))
+        .select("request_id", "index_id", "doc_id", "commit_id", "field", "term", "tf", "dl")
+    )
+    df = m.groupBy("request_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
     term_stats = df.join(snap, "request_id")
     rows = m.join(term_stats, ["request_id", "field", "term"])
     field_tokens = (
@@ -350,16 +365,67 @@ def with_titles(hits: DataFrame, index: SearchIndex) -> DataFrame:
     return hits.join(stored, VERSION_KEY, "left")
 
 
-def batch_search(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
-    """Top-k BM25 hits with stored titles for every request.
+def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
+    """Top-k hits of every distinct request: request_id, index_id, rank, doc_id, commit_id,
+    score.
 
-    Columns: request_id, index_id, rank, doc_id, score, title.
+    Requests that ask the same words of the same snapshot (same index and last visible
+    commit) are answered once: search logs repeat popular queries, and the expensive
+    join of query words to postings then runs per distinct query, not per request. Each
+    query keeps the largest top_k any of its requests wants; every request then takes its
+    own first top_k rows.
     """
     reqs = distinct_requests(requests)
     if k_bound is None:
         k_bound = max_top_k(reqs)
-    scored = score_matches(reqs, index)
-    hits = top_hits(scored, reqs, k_bound)
+    snap = request_snapshots(reqs, index)
+    words = F.array_sort(F.array_distinct(index.tokenizer("query_text")))
+    per_request = (
+        reqs.select("request_id", words.alias("words"), effective_top_k().alias("k"))
+        .join(snap, "request_id")
+        .where((F.size("words") > 0) & F.col("last_commit_at").isNotNull() & (F.col("k") >= 1))
+    )
+    signature = ["index_id", "last_commit_at", "words"]
+    queries = per_request.groupBy(*signature).agg(
+        F.min("request_id").alias("query_id"),
+        F.max("k").alias("k"),
+        F.first("n_docs").alias("n_docs"),
+        F.first("title_tokens").alias("title_tokens"),
+        F.first("body_tokens").alias("body_tokens"),
+    )
+    query_terms = queries.select(
+        F.col("query_id").alias("request_id"),
+        "index_id",
+        F.col("last_commit_at").alias("as_of"),
+        F.explode("words").alias("term"),
+    )
+    query_snap = queries.select(
+        F.col("query_id").alias("request_id"), "n_docs", "title_tokens", "body_tokens"
+    )
+    parts = contributions(query_terms, query_snap, index)
+    scored = (
+        parts.groupBy("request_id", "index_id", "doc_id")
+        .agg(F.sum("contribution").alias("raw_score"), F.max("commit_id").alias("commit_id"))
+        .withColumn("score", bm25.rounded(F.col("raw_score")))
+    )
+    query_k = queries.select(F.col("query_id").alias("request_id"), F.col("k").alias("top_k"))
+    top = top_hits(scored, query_k, k_bound).withColumnRenamed("request_id", "query_id")
+    members = per_request.join(queries.select(*signature, "query_id"), signature).select(
+        "request_id", "query_id", F.col("k").alias("own_k")
+    )
+    return (
+        top.join(members, "query_id")
+        .where(F.col("rank") <= F.col("own_k"))
+        .select("request_id", "index_id", "rank", "doc_id", "commit_id", "score")
+    )
+
+
+def batch_search(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
+    """Top-k BM25 hits with stored titles for every request.
+
+    Columns: request_id, index_id, rank, doc_id, score, title.
+    """
+    hits = ranked_hits(requests, index, k_bound)
     return with_titles(hits, index).select(
         "request_id", "index_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "title"
     )

@@ -141,3 +141,28 @@ def test_search_one_index_reads_only_that_index(spark, data_dir):
     assert "PushedFilters: [IsNotNull(index_id), EqualTo(index_id," in plan
     full = search_jobs.batch_search(spark, root).where(F.col("index_id") == target)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_requests_asking_the_same_words_share_one_answer(spark):
+    fields = spark.createDataFrame([("ix", "title", 0, True, True)], INPUT_SCHEMAS["index_fields"])
+    feed = spark.createDataFrame(
+        [("ix", d, 1, "sea " * (d % 3 + 1) + "whale", None, T0) for d in range(1, 8)],
+        INPUT_SCHEMAS["doc_feed"],
+    )
+    commits = spark.createDataFrame([("ix", 1, T0, None)], INPUT_SCHEMAS["commit_log"])
+    later = T0 + dt.timedelta(days=1)
+    requests = spark.createDataFrame(
+        [
+            (1, "ix", "sea whale", 1, None, later),
+            (2, "ix", "WHALE  sea, sea", 3, later, later),  # same words, same snapshot
+            (3, "ix", "whale sea", 0, None, later),  # asks for nothing
+        ],
+        INPUT_SCHEMAS["search_requests"],
+    )
+    index = search.index_from_feed(feed, commits, fields)
+    got = {}
+    for r in search.batch_search(requests, index).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.doc_id, r.score))
+    assert set(got) == {1, 2}
+    assert sorted(got[2])[:1] == sorted(got[1])
+    assert len(got[2]) == 3
