@@ -35,7 +35,7 @@ T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
 
 def _one_document_store(spark):
-    """The single two-field document of the storage adapter's own scenario."""
+    """A one-document store: title indexed and stored, body indexed only."""
     fields = spark.createDataFrame(
         [("ix", "title", 0, True, True), ("ix", "body", 1, True, False)], INPUT_SCHEMAS["index_fields"]
     )
