@@ -377,7 +377,8 @@ def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = N
     """
     reqs = distinct_requests(requests)
     if k_bound is None:
-        k_bound = max_top_k(reqs)
+        # Copies of a request are identical, so the raw log gives the same bound in one pass.
+        k_bound = max_top_k(requests)
     snap = request_snapshots(reqs, index)
     words = F.array_sort(F.array_distinct(index.tokenizer("query_text")))
     per_request = (
