@@ -43,15 +43,17 @@ def test_running_aggregate_equals_brute_force_with_a_hot_key(spark):
         key = "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 40)}"
         rows.append((key, i, rnd.randint(-5, 9)))
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    out = running_aggregate(
-        df, ["k"], ["pos"], {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))}, include_current=False, blocks=16
-    ).collect()
-    got = {(r.k, r.pos): (r.s, r.m) for r in out}
-    seen: dict[str, list[int]] = {}
-    for k, pos, v in rows:
-        prev = seen.setdefault(k, [])
-        assert got[(k, pos)] == ((sum(prev), max(prev)) if prev else (None, None))
-        prev.append(v)
+    aggs = {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))}
+    for single_task_bytes in (0, 1 << 40):  # the blocked scan, then the plain window
+        out = running_aggregate(
+            df, ["k"], ["pos"], aggs, include_current=False, blocks=16, single_task_bytes=single_task_bytes
+        ).collect()
+        got = {(r.k, r.pos): (r.s, r.m) for r in out}
+        seen: dict[str, list[int]] = {}
+        for k, pos, v in rows:
+            prev = seen.setdefault(k, [])
+            assert got[(k, pos)] == ((sum(prev), max(prev)) if prev else (None, None))
+            prev.append(v)
 
 
 def test_upsert_latest_is_idempotent_and_splits_compose(spark):

@@ -166,3 +166,18 @@ def test_requests_asking_the_same_words_share_one_answer(spark):
     assert set(got) == {1, 2}
     assert sorted(got[2])[:1] == sorted(got[1])
     assert len(got[2]) == 3
+
+
+def test_blocked_snapshot_scan_gives_the_same_answers(spark, data_dir):
+    from inkstone.functions.scan import SINGLE_TASK_CONF
+
+    root = f"{data_dir}/odd"
+    plain = sorted(map(tuple, search_jobs.resolve_request_snapshot(spark, root).collect()))
+    spark.conf.set(SINGLE_TASK_CONF, "0")
+    try:
+        blocked = sorted(map(tuple, search_jobs.resolve_request_snapshot(spark, root).collect()))
+        hits_blocked = sorted(map(tuple, search_jobs.batch_search(spark, root).collect()))
+    finally:
+        spark.conf.unset(SINGLE_TASK_CONF)
+    assert blocked == plain
+    assert hits_blocked == sorted(map(tuple, search_jobs.batch_search(spark, root).collect()))
