@@ -69,14 +69,6 @@ def winners(versions_valid: DataFrame, as_of: Column | None = None) -> DataFrame
     return versions_valid.where(visible(as_of))
 
 
-def versions_as_of(doc_feed: DataFrame, commit_log: DataFrame, as_of: str | None) -> DataFrame:
-    """Winners of each index's snapshot at a fixed time (a literal), newest when None."""
-    vv = with_validity(published_versions(doc_feed, commit_log))
-    if as_of is None:
-        return winners(vv)
-    return winners(vv, F.lit(as_of).cast("timestamp_ntz"))
-
-
 def distinct_fields(index_fields: DataFrame) -> DataFrame:
     """Declared fields, one row per (index_id, field_name)."""
     return index_fields.dropDuplicates(["index_id", "field_name"])

@@ -24,6 +24,7 @@ from inkstone.operators.versions import (
     with_validity,
 )
 from inkstone.plans.common import load
+from inkstone.sources.tables import check_schema
 from inkstone.plans.duck import VERSIONS_CTE, tok
 from inkstone.plans.duck import has_word as duck_has_word
 
@@ -287,12 +288,12 @@ def dedupe_document_feed(spark: SparkSession, root: str) -> DataFrame:
 FEED_REASONS = ("no_schema", "unpublished", "commit_index_mismatch", "duplicate", "empty")
 
 
-def validate_document_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed row with the first reason it cannot be indexed, or null when valid.
-
-    Fails when a table's stored schema differs from its declaration.
-    """
-    feed, commits, fields = load(spark, root, "doc_feed", "commit_log", "index_fields", validate=True)
+def validated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row with all its columns and the first reason it cannot be indexed (null
+    when valid). Fails when a table's stored schema differs from its declaration."""
+    for name in ("doc_feed", "commit_log", "index_fields"):
+        check_schema(spark, root, name)
+    commits, fields = load(spark, root, "commit_log", "index_fields")
     feed = load(spark, root, "doc_feed", with_order=True)
     declared = distinct_fields(fields).select("index_id").distinct().withColumn("has_schema", F.lit(True))
     published = distinct_commits(commits).select("index_id", "commit_id").withColumn("pub", F.lit(True))
@@ -313,7 +314,16 @@ def validate_document_feed(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("copy_no") > 1, "duplicate")
         .when(~has_word("title") & ~has_word("body"), "empty")
     )
-    return rows.select("index_id", "doc_id", "commit_id", reason.alias("reason"))
+    cols = ["index_id", "doc_id", "commit_id", "title", "body", "added_at"]
+    return rows.select(*cols, reason.alias("reason"))
+
+
+def validate_document_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row with the first reason it cannot be indexed, or null when valid.
+
+    Fails when a table's stored schema differs from its declaration.
+    """
+    return validated_feed_rows(spark, root).select("index_id", "doc_id", "commit_id", "reason")
 
 
 def verify_counts(expected: DataFrame, indexed: DataFrame, markers: DataFrame) -> DataFrame:

@@ -64,7 +64,3 @@ def read_table(
             F.col("_metadata.row_index").alias("_row"),
         )
     return df
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
