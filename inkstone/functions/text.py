@@ -30,8 +30,9 @@ def distinct_tokens(text: Column | str) -> Column:
 
 
 def token_count(text: Column | str) -> Column:
-    """Number of tokens in a text, as int."""
-    return F.size(tokens(text)).cast("int")
+    """Number of tokens in a text, as int, counted without building the token array."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_count(F.lower(F.coalesce(col, F.lit(""))), F.lit(WORD_PATTERN)).cast("int")
 
 
 def has_word(text: Column | str) -> Column:

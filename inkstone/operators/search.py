@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from inkstone.functions import bm25
 from inkstone.functions.scan import running_aggregate
-from inkstone.functions.text import tokens
+from inkstone.functions.text import token_count, tokens
 from inkstone.operators import indexing
 from inkstone.operators.versions import (
     end_of_time,
@@ -68,16 +68,22 @@ def index_from_feed(
     terms: DataFrame | None = None,
     tokenizer: Callable[[Column | str], Column] = tokens,
     length_norm: Callable[[Column], Column] | None = None,
+    words: list[str] | None = None,
 ) -> SearchIndex:
     """Derive the index frames straight from the feed. With ``terms`` (index_id, term),
-    postings are limited to those terms."""
+    postings are limited to those terms; with a literal ``words`` list, other tokens are
+    dropped before any row is made for them."""
     versions = published_versions(doc_feed, commit_log)
+
+    def length(col: str) -> Column:
+        if tokenizer is tokens:
+            return token_count(col)
+        return F.size(tokenizer(col)).cast("int")
+
     return SearchIndex(
-        postings=indexing.postings(versions, index_fields, terms, tokenizer),
+        postings=indexing.postings(versions, index_fields, terms, tokenizer, words),
         versions=versions.select(
-            *VERSION_KEY,
-            F.size(tokenizer("title")).cast("int").alias("title_dl"),
-            F.size(tokenizer("body")).cast("int").alias("body_dl"),
+            *VERSION_KEY, length("title").alias("title_dl"), length("body").alias("body_dl")
         ),
         commits=distinct_commits(commit_log),
         stored=indexing.stored_fields(versions, index_fields),
@@ -91,20 +97,26 @@ def index_from_feed(
 MAX_PUSHED_TERMS = 10_000
 
 
+def query_words(
+    requests: DataFrame, tokenizer: Callable[[Column | str], Column] = tokens, max_terms: int = MAX_PUSHED_TERMS
+) -> list[str] | None:
+    """The distinct query words of a batch of requests, or None when there are more than
+    ``max_terms``. Read with a limit, so what reaches the Spark driver is bounded."""
+    rows = request_terms(requests, tokenizer).select("term").distinct().limit(max_terms + 1).collect()
+    return None if len(rows) > max_terms else [r.term for r in rows]
+
+
 def with_term_filter(index: SearchIndex, requests: DataFrame, max_terms: int = MAX_PUSHED_TERMS) -> SearchIndex:
     """The index with its postings filtered to the requests' query words.
 
     When the batch asks for at most ``max_terms`` distinct words they become a literal IN
     filter that reaches the Parquet scan, where row groups of a term-sorted postings table
-    are skipped by their statistics. The word list is read with a limit, so its size is
-    bounded; beyond it the join alone restricts postings.
+    are skipped by their statistics; beyond it the join alone restricts postings.
     """
-    words = (
-        request_terms(requests, index.tokenizer).select("term").distinct().limit(max_terms + 1).collect()
-    )
-    if len(words) > max_terms:
+    words = query_words(requests, index.tokenizer, max_terms)
+    if words is None:
         return index
-    kept = index.postings.where(F.col("term").isin([w.term for w in words]))
+    kept = index.postings.where(F.col("term").isin(words))
     return SearchIndex(kept, index.versions, index.commits, index.stored, index.fields, index.tokenizer, index.length_norm)
 
 
