@@ -53,27 +53,21 @@ def postings(
     index_fields: DataFrame,
     terms: DataFrame | None = None,
     tokenizer=tokens,
-    words: list[str] | None = None,
 ) -> DataFrame:
     """One row per version, indexed field and distinct term: ``tf`` and the field's ``dl``.
 
     With ``terms`` (columns ``index_id``, ``term``), only postings of those terms are kept;
-    the filter runs before the shuffle, so a search pays only for its query words. A literal
-    ``words`` list goes further: other tokens are dropped from each token array before it is
-    exploded, so they never become rows at all.
+    the filter runs before the shuffle, so a search pays only for its query words. When
+    ``terms`` is a broadcast of a bounded list, the filter is a map-side hash lookup.
     """
-    return postings_from_tokens(tokenized_fields(versions, index_fields, tokenizer), terms, words)
+    return postings_from_tokens(tokenized_fields(versions, index_fields, tokenizer), terms)
 
 
-def postings_from_tokens(
-    tok: DataFrame, terms: DataFrame | None = None, words: list[str] | None = None
-) -> DataFrame:
+def postings_from_tokens(tok: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Postings of already tokenized fields (see :func:`tokenized_fields`)."""
-    if words is not None:
-        tok = tok.withColumn("tokens", F.filter("tokens", lambda t: t.isin(words)))
     exploded = tok.select(*VERSION_KEY, "field", "dl", F.explode("tokens").alias("term"))
     if terms is not None:
-        exploded = exploded.join(terms.select("index_id", "term").distinct(), ["index_id", "term"], "left_semi")
+        exploded = exploded.join(terms.select("index_id", "term"), ["index_id", "term"], "left_semi")
     return (
         exploded.groupBy(*VERSION_KEY, "field", "term", "dl")
         .agg(F.count(F.lit(1)).alias("tf"))

@@ -68,11 +68,9 @@ def index_from_feed(
     terms: DataFrame | None = None,
     tokenizer: Callable[[Column | str], Column] = tokens,
     length_norm: Callable[[Column], Column] | None = None,
-    words: list[str] | None = None,
 ) -> SearchIndex:
     """Derive the index frames straight from the feed. With ``terms`` (index_id, term),
-    postings are limited to those terms; with a literal ``words`` list, other tokens are
-    dropped before any row is made for them."""
+    postings are limited to those terms."""
     versions = published_versions(doc_feed, commit_log)
 
     def length(col: str) -> Column:
@@ -81,7 +79,7 @@ def index_from_feed(
         return F.size(tokenizer(col)).cast("int")
 
     return SearchIndex(
-        postings=indexing.postings(versions, index_fields, terms, tokenizer, words),
+        postings=indexing.postings(versions, index_fields, terms, tokenizer),
         versions=versions.select(
             *VERSION_KEY, length("title").alias("title_dl"), length("body").alias("body_dl")
         ),
@@ -97,13 +95,22 @@ def index_from_feed(
 MAX_PUSHED_TERMS = 10_000
 
 
-def query_words(
+def query_terms_table(
     requests: DataFrame, tokenizer: Callable[[Column | str], Column] = tokens, max_terms: int = MAX_PUSHED_TERMS
-) -> list[str] | None:
-    """The distinct query words of a batch of requests, or None when there are more than
-    ``max_terms``. Read with a limit, so what reaches the Spark driver is bounded."""
-    rows = request_terms(requests, tokenizer).select("term").distinct().limit(max_terms + 1).collect()
-    return None if len(rows) > max_terms else [r.term for r in rows]
+) -> tuple[DataFrame, list[str] | None]:
+    """Distinct (index_id, term) pairs the requests ask for, and their words as a list.
+
+    The pairs are read with a limit: when there are at most ``max_terms`` they come back as
+    a broadcast table of proven size together with the word list; otherwise the pairs stay
+    a distributed table and the list is None.
+    """
+    pairs = request_terms(requests, tokenizer).select("index_id", "term").distinct()
+    rows = pairs.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        return pairs, None
+    spark = requests.sparkSession
+    small = spark.createDataFrame([(r.index_id, r.term) for r in rows], "index_id string, term string")
+    return F.broadcast(small), sorted({r.term for r in rows})
 
 
 def with_term_filter(index: SearchIndex, requests: DataFrame, max_terms: int = MAX_PUSHED_TERMS) -> SearchIndex:
@@ -113,7 +120,7 @@ def with_term_filter(index: SearchIndex, requests: DataFrame, max_terms: int = M
     filter that reaches the Parquet scan, where row groups of a term-sorted postings table
     are skipped by their statistics; beyond it the join alone restricts postings.
     """
-    words = query_words(requests, index.tokenizer, max_terms)
+    _, words = query_terms_table(requests, index.tokenizer, max_terms)
     if words is None:
         return index
     kept = index.postings.where(F.col("term").isin(words))

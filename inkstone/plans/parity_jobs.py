@@ -54,7 +54,7 @@ def library_parity_search(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "search_requests", "doc_feed", "commit_log", "index_fields"
     )
     reqs = search.distinct_requests(requests)
-    terms = search.request_terms(reqs, library_tokens).select("index_id", "term")
+    terms, _ = search.query_terms_table(reqs, library_tokens)
     index = search.index_from_feed(feed, commits, fields, terms, library_tokens, stored_length)
     parts = search.score_breakdown(reqs, index)
     scored = parts.groupBy("request_id", "index_id", "doc_id").agg(
