@@ -7,6 +7,7 @@ takes written data with it, and reading a written table back cuts a long lineage
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,9 @@ def build_session(master: str | None = None, app_name: str = "inkstone", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing to a machine-local folder on a cluster would lose data
-    with the machine.
+    When it is unset, a session with a local master (one machine, as in tests) gets a fresh
+    temporary folder; on a cluster this raises instead, because a machine-local folder would
+    lose data with the machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -45,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="inkstone-work-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
