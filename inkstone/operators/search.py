@@ -384,15 +384,27 @@ def with_titles(hits: DataFrame, index: SearchIndex) -> DataFrame:
     return hits.join(stored, VERSION_KEY, "left")
 
 
-def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
-    """Top-k hits of every distinct request: request_id, index_id, rank, doc_id, commit_id,
-    score.
+@dataclass
+class QuerySearch:
+    """A batch search done once per distinct query.
+
+    members: request_id, query_id, own_k (the request's top_k)
+    top:     query_id, index_id, rank, doc_id, commit_id, score (ranks up to the query's k)
+    parts:   BM25 contributions per query (request_id holds the query_id)
+    """
+
+    members: DataFrame
+    top: DataFrame
+    parts: DataFrame
+
+
+def search_queries(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> QuerySearch:
+    """Score every distinct query of a batch of requests.
 
     Requests that ask the same words of the same snapshot (same index and last visible
-    commit) are answered once: search logs repeat popular queries, and the expensive
-    join of query words to postings then runs per distinct query, not per request. Each
-    query keeps the largest top_k any of its requests wants; every request then takes its
-    own first top_k rows.
+    commit) are one query: search logs repeat popular queries, and the expensive join of
+    query words to postings then runs per distinct query, not per request. Each query keeps
+    the largest top_k any of its requests wants.
     """
     reqs = distinct_requests(requests)
     if k_bound is None:
@@ -433,13 +445,35 @@ def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = N
     members = per_request.join(queries.select(*signature, "query_id"), signature).select(
         "request_id", "query_id", F.col("k").alias("own_k")
     )
+    return QuerySearch(
+        members=members,
+        top=top.select("query_id", "index_id", "rank", "doc_id", "commit_id", "score"),
+        parts=parts,
+    )
+
+
+def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
+    """Top-k hits of every distinct request: request_id, index_id, rank, doc_id, commit_id,
+    score. Each request takes its own first top_k rows of its query's answer."""
+    q = search_queries(requests, index, k_bound)
     return (
-        top.join(members, "query_id")
+        q.top.join(q.members, "query_id")
         .where(F.col("rank") <= F.col("own_k"))
         .select("request_id", "index_id", "rank", "doc_id", "commit_id", "score")
     )
 
 
+def hit_breakdown(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
+    """Every matched (field, term) of every returned hit with its BM25 inputs and
+    contribution, computed once per query and then given to each of its requests."""
+    q = search_queries(requests, index, k_bound)
+    hits = q.top.join(q.members, "query_id").where(F.col("rank") <= F.col("own_k"))
+    parts = q.parts.withColumnRenamed("request_id", "query_id")
+    return hits.select("request_id", "query_id", "doc_id").join(parts, ["query_id", "doc_id"]).select(
+        "request_id", "doc_id", "field", "term", "tf", "dl", "df", "n_docs", "avgdl", "contribution"
+    )
+
+
 def batch_search(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
     """Top-k BM25 hits with stored titles for every request.
 
