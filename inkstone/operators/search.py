@@ -78,11 +78,14 @@ def index_from_feed(
             return token_count(col)
         return F.size(tokenizer(col)).cast("int")
 
+    # Field lengths are computed on the raw rows, before deduplication, so that shuffle
+    # carries two integers per row instead of the texts (copies have equal lengths).
+    lengths = doc_feed.select(
+        *VERSION_KEY, length("title").alias("title_dl"), length("body").alias("body_dl")
+    )
     return SearchIndex(
         postings=indexing.postings(versions, index_fields, terms, tokenizer),
-        versions=versions.select(
-            *VERSION_KEY, length("title").alias("title_dl"), length("body").alias("body_dl")
-        ),
+        versions=published_versions(lengths, commit_log).select(*VERSION_KEY, "title_dl", "body_dl"),
         commits=distinct_commits(commit_log),
         stored=indexing.stored_fields(versions, index_fields),
         fields=index_fields.dropDuplicates(["index_id", "field_name"]),

@@ -101,10 +101,16 @@ def vocabulary_size_per_index(spark: SparkSession, root: str) -> DataFrame:
 def index_corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """Documents, commits, token totals and average body length of each newest snapshot."""
     feed, commits, _ = _feed(spark, root)
-    vv = with_validity(published_versions(feed, commits))
+    # Token counts are taken on the raw rows, so no text crosses the shuffles below.
+    counted = feed.select(
+        "index_id", "doc_id", "commit_id",
+        token_count("title").cast("long").alias("title_dl"),
+        token_count("body").cast("long").alias("body_dl"),
+    )
+    vv = with_validity(published_versions(counted, commits))
     is_win = F.col("valid_to").isNull()
-    title_dl = token_count("title").cast("long")
-    body_dl = token_count("body").cast("long")
+    title_dl = F.col("title_dl")
+    body_dl = F.col("body_dl")
     agg = vv.groupBy("index_id").agg(
         F.sum(F.when(is_win, 1).otherwise(0)).cast("long").alias("n_docs"),
         F.count_distinct("commit_id").alias("n_commits"),
@@ -125,11 +131,17 @@ def index_corpus_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_field_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of newest-snapshot documents in which each declared field has a token."""
-    win, _, fields = _newest(spark, root)
+    feed, commits, fields = _feed(spark, root)
+    # Whether a field has a word is decided on the raw rows; only two flags are shuffled.
+    flagged = feed.select(
+        "index_id", "doc_id", "commit_id",
+        has_word("title").alias("title_has"), has_word("body").alias("body_has"),
+    )
+    win = winners(with_validity(published_versions(flagged, commits)))
     per_index = win.groupBy("index_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.sum(F.when(has_word("title"), 1).otherwise(0)).cast("long").alias("title_filled"),
-        F.sum(F.when(has_word("body"), 1).otherwise(0)).cast("long").alias("body_filled"),
+        F.sum(F.when(F.col("title_has"), 1).otherwise(0)).cast("long").alias("title_filled"),
+        F.sum(F.when(F.col("body_has"), 1).otherwise(0)).cast("long").alias("body_filled"),
     )
     n_filled = (
         F.when(F.col("field_name") == "title", F.col("title_filled"))

@@ -58,8 +58,11 @@ def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of body token counts per newest snapshot."""
-    win, _ = _winners(spark, root)
-    q = F.percentile_approx(token_count("body"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    feed, commits = load(spark, root, "doc_feed", "commit_log")
+    # Body lengths are counted on the raw rows; only the counts are shuffled.
+    counted = feed.select("index_id", "doc_id", "commit_id", token_count("body").alias("body_dl"))
+    win = winners(with_validity(published_versions(counted, commits)))
+    q = F.percentile_approx("body_dl", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return win.groupBy("index_id").agg(F.count(F.lit(1)).alias("n_docs"), q.alias("q")).select(
         "index_id",
         "n_docs",
