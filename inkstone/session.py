@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # No web server unless asked for: batch jobs report through logs and event logs.
+    "spark.ui.enabled": "false",
 }
 
 
