@@ -392,34 +392,33 @@ class QuerySearch:
     """A batch search done once per distinct query.
 
     members: request_id, query_id, own_k (the request's top_k)
-    top:     query_id, index_id, rank, doc_id, commit_id, score (ranks up to the query's k)
+    queries: query_id, k (the largest top_k of its requests)
     parts:   BM25 contributions per query (request_id holds the query_id)
     """
 
     members: DataFrame
-    top: DataFrame
+    queries: DataFrame
     parts: DataFrame
 
 
-def search_queries(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> QuerySearch:
+def search_queries(requests: DataFrame, index: SearchIndex, for_top_k: bool = True) -> QuerySearch:
     """Score every distinct query of a batch of requests.
 
     Requests that ask the same words of the same snapshot (same index and last visible
     commit) are one query: search logs repeat popular queries, and the expensive join of
-    query words to postings then runs per distinct query, not per request. Each query keeps
-    the largest top_k any of its requests wants.
+    query words to postings then runs per distinct query, not per request. With
+    ``for_top_k``, requests that want no rows (top_k below 1) are left out.
     """
     reqs = distinct_requests(requests)
-    if k_bound is None:
-        # Copies of a request are identical, so the raw log gives the same bound in one pass.
-        k_bound = max_top_k(requests)
     snap = request_snapshots(reqs, index)
     words = F.array_sort(F.array_distinct(index.tokenizer("query_text")))
     per_request = (
         reqs.select("request_id", words.alias("words"), effective_top_k().alias("k"))
         .join(snap, "request_id")
-        .where((F.size("words") > 0) & F.col("last_commit_at").isNotNull() & (F.col("k") >= 1))
+        .where((F.size("words") > 0) & F.col("last_commit_at").isNotNull())
     )
+    if for_top_k:
+        per_request = per_request.where(F.col("k") >= 1)
     signature = ["index_id", "last_commit_at", "words"]
     queries = per_request.groupBy(*signature).agg(
         F.min("request_id").alias("query_id"),
@@ -437,30 +436,52 @@ def search_queries(requests: DataFrame, index: SearchIndex, k_bound: int | None
     query_snap = queries.select(
         F.col("query_id").alias("request_id"), "n_docs", "title_tokens", "body_tokens"
     )
-    parts = contributions(query_terms, query_snap, index)
-    scored = (
-        parts.groupBy("request_id", "index_id", "doc_id")
-        .agg(F.sum("contribution").alias("raw_score"), F.max("commit_id").alias("commit_id"))
-        .withColumn("score", bm25.rounded(F.col("raw_score")))
-    )
-    query_k = queries.select(F.col("query_id").alias("request_id"), F.col("k").alias("top_k"))
-    top = top_hits(scored, query_k, k_bound).withColumnRenamed("request_id", "query_id")
     members = per_request.join(queries.select(*signature, "query_id"), signature).select(
         "request_id", "query_id", F.col("k").alias("own_k")
     )
     return QuerySearch(
         members=members,
-        top=top.select("query_id", "index_id", "rank", "doc_id", "commit_id", "score"),
-        parts=parts,
+        queries=queries.select("query_id", "k"),
+        parts=contributions(query_terms, query_snap, index),
     )
 
 
+def _query_scores(q: QuerySearch) -> DataFrame:
+    return (
+        q.parts.groupBy("request_id", "index_id", "doc_id")
+        .agg(
+            F.sum("contribution").alias("raw_score"),
+            F.max("commit_id").alias("commit_id"),
+            F.size(F.collect_set("term")).alias("matched_terms"),
+        )
+        .withColumn("score", bm25.rounded(F.col("raw_score")))
+        .withColumnRenamed("request_id", "query_id")
+    )
+
+
+def _query_top(q: QuerySearch, k_bound: int) -> DataFrame:
+    scored = _query_scores(q).withColumnRenamed("query_id", "request_id")
+    query_k = q.queries.select(F.col("query_id").alias("request_id"), F.col("k").alias("top_k"))
+    return top_hits(scored, query_k, k_bound).withColumnRenamed("request_id", "query_id")
+
+
+def all_matches(requests: DataFrame, index: SearchIndex) -> DataFrame:
+    """Every matching document of every distinct request, scored once per query:
+    request_id, index_id, doc_id, commit_id, raw_score, score, matched_terms."""
+    q = search_queries(requests, index, for_top_k=False)
+    return _query_scores(q).join(q.members.select("request_id", "query_id"), "query_id").drop("query_id")
+
+
 def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
     """Top-k hits of every distinct request: request_id, index_id, rank, doc_id, commit_id,
     score. Each request takes its own first top_k rows of its query's answer."""
-    q = search_queries(requests, index, k_bound)
+    if k_bound is None:
+        # Copies of a request are identical, so the raw log gives the same bound in one pass.
+        k_bound = max_top_k(requests)
+    q = search_queries(requests, index)
     return (
-        q.top.join(q.members, "query_id")
+        _query_top(q, k_bound)
+        .join(q.members, "query_id")
         .where(F.col("rank") <= F.col("own_k"))
         .select("request_id", "index_id", "rank", "doc_id", "commit_id", "score")
     )
@@ -469,8 +490,10 @@ def ranked_hits(requests: DataFrame, index: SearchIndex, k_bound: int | None = N
 def hit_breakdown(requests: DataFrame, index: SearchIndex, k_bound: int | None = None) -> DataFrame:
     """Every matched (field, term) of every returned hit with its BM25 inputs and
     contribution, computed once per query and then given to each of its requests."""
-    q = search_queries(requests, index, k_bound)
-    hits = q.top.join(q.members, "query_id").where(F.col("rank") <= F.col("own_k"))
+    if k_bound is None:
+        k_bound = max_top_k(requests)
+    q = search_queries(requests, index)
+    hits = _query_top(q, k_bound).join(q.members, "query_id").where(F.col("rank") <= F.col("own_k"))
     parts = q.parts.withColumnRenamed("request_id", "query_id")
     return hits.select("request_id", "query_id", "doc_id").join(parts, ["query_id", "doc_id"]).select(
         "request_id", "doc_id", "field", "term", "tf", "dl", "df", "n_docs", "avgdl", "contribution"
