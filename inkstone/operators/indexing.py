@@ -80,6 +80,14 @@ def field_totals(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
     return totals_from_tokens(tokenized_fields(versions, index_fields))
 
 
+def document_terms(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
+    """Distinct (index_id, doc_id, term) over all indexed fields: each field's tokens are
+    made distinct before they are exploded, and one grouping removes words found in several
+    fields, so no per-term counts are built."""
+    tok = tokenized_fields(versions, index_fields)
+    return tok.select("index_id", "doc_id", F.explode(F.array_distinct("tokens")).alias("term")).distinct()
+
+
 def totals_from_tokens(tok: DataFrame) -> DataFrame:
     """Field totals of already tokenized fields."""
     return tok.groupBy("index_id", "commit_id", "field").agg(

@@ -69,16 +69,10 @@ def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _doc_terms(win: DataFrame, fields: DataFrame) -> DataFrame:
-    """Distinct (index_id, doc_id, term) over all indexed fields of the winners."""
-    post = indexing.postings(win, fields)
-    return post.select("index_id", "doc_id", "term").distinct()
-
-
 def top_terms_per_index(spark: SparkSession, root: str) -> DataFrame:
     """The 20 terms held by most documents of each index's newest snapshot."""
     win, _, fields = _newest(spark, root)
-    df = _doc_terms(win, fields).groupBy("index_id", "term").agg(F.count(F.lit(1)).alias("df"))
+    df = indexing.document_terms(win, fields).groupBy("index_id", "term").agg(F.count(F.lit(1)).alias("df"))
     w = Window.partitionBy("index_id").orderBy(F.desc("df"), F.asc("term"))
     return (
         df.withColumn("rank", F.row_number().over(w))

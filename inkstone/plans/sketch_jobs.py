@@ -51,7 +51,7 @@ def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
     """
     win, fields = _winners(spark, root)
     n_docs = win.agg(F.count(F.lit(1))).first()[0]
-    pairs = indexing.postings(win, fields).select("index_id", "doc_id", "term").distinct()
+    pairs = indexing.document_terms(win, fields)
     df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("est_df"))
     return df.where(F.col("est_df") >= F.lit(FREQUENT_SHARE * n_docs)).select("term", "est_df")
 
