@@ -29,7 +29,6 @@ from inkstone.operators.versions import (
     end_of_time,
     VERSION_KEY,
     distinct_commits,
-    field_flags,
     published_versions,
     visible,
     with_validity,
@@ -530,16 +529,27 @@ def stored_field_values(hits: DataFrame, index: SearchIndex) -> DataFrame:
 
 __all__ = [
     "SearchIndex",
+    "QuerySearch",
     "index_from_feed",
+    "query_terms_table",
+    "with_term_filter",
     "distinct_requests",
+    "effective_top_k",
     "request_terms",
+    "versions_valid",
     "request_snapshots",
+    "commits_between",
     "matched_postings",
     "score_breakdown",
+    "contributions",
     "score_matches",
+    "search_queries",
+    "all_matches",
     "top_hits",
+    "max_top_k",
+    "ranked_hits",
+    "hit_breakdown",
     "batch_search",
     "with_titles",
     "stored_field_values",
-    "field_flags",
 ]
