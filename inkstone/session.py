@@ -7,6 +7,7 @@ takes written data with it, and reading a written table back cuts a long lineage
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,11 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         root = tempfile.mkdtemp(prefix="inkstone-work-")
         spark.sparkContext.setCheckpointDir(root)
     if not root:
@@ -62,11 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
