@@ -101,7 +101,8 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     groups = named.groupBy("blocks", "name").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")
     )
-    return named.join(groups, ["blocks", "name"]).select(
+    # Written first, so that a large group can be split over tasks in the join.
+    return named.join(saved(groups, "exact-groups"), ["blocks", "name"]).select(
         "doc_id", "text_hash", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256",
     )

@@ -86,7 +86,8 @@ def drop_repeated_lines(
         batch = hashes if upper is None else hashes.where(F.col("doc_id").isNull() | (F.col("doc_id") <= upper))
         runs.add(batch if lower is None else batch.where(F.col("doc_id") > lower))
 
-    repeated = LineRuns.totals(runs.all()).where(F.col("documents") >= min_documents)
+    # Written first, so that a very common line can be split over tasks in the join below.
+    repeated = saved(LineRuns.totals(runs.all()).where(F.col("documents") >= min_documents), "lines-repeated")
     drops = (
         hashes.join(repeated, HASH)
         .where(F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
