@@ -2,30 +2,51 @@
 
 ``STAGES`` lists the stages in order. Each takes the documents its predecessor kept and the folder
 of input tables; all but the last return documents with unchanged columns. ``run`` applies them.
+Empty tables pass through; what each operator does with nulls and repeated rows is in its docstring.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from inkstone.llm import decontamination, exact_dedup
+from inkstone.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from inkstone.llm.tables import documents, saved
 from inkstone.sources.tables import table_path
 
 
+def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that read unlike trusted text of their language."""
+    return quality.good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return exact_dedup.without_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_dedup.without_near_copies(docs)
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
     return decontamination.without_benchmark_text(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every piece of every document its place in a training sequence."""
+    return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
+    ("quality classifier", drop_poor_text),
     ("exact dedup", drop_exact_copies),
+    ("near-duplicate removal", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_text),
+    ("packing", pack_sequences),
 ]
 
 
