@@ -211,7 +211,8 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     pairs = block_pairs(families(sets, percent)).groupBy("node").agg(F.collect_list("pair").alias("pairs"))
     wanted = saved(sets.select("node", "doc_id", "text_hash").join(pairs, "node"), "near-wanted")
-    members = join_rows(texts, wanted, "inner")
+    # The same join at every size: the list of wanted texts grows with the corpus.
+    members = join_rows(texts, wanted.hint("merge"), "inner")
     members = members.mapInArrow(_member_rows(shingle_words), "hub long, i int, j int, node long, shingles array<long>")
     grouped = members.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "node")
     roots = components(grouped.mapInArrow(_link_rows(percent), "u long, v long"))

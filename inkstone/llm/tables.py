@@ -49,7 +49,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     key = keys.select(F.col("doc_id").alias("_k_doc_id"), F.col("text_hash").alias("_k_text_hash")).distinct()
     rows = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
     same = rows["doc_id"].cast("long").eqNullSafe(key["_k_doc_id"]) & (rows["_text_hash"] == key["_k_text_hash"])
-    found = rows.join(key, same, "left_semi")
+    found = rows.join(key.hint("merge"), same, "left_semi")
     return found.dropDuplicates(["doc_id", "_text_hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
@@ -59,7 +59,7 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     same = docs["doc_id"].cast("long").eqNullSafe(key["_k_doc_id"]) & (
         F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == key["_k_text_hash"]
     )
-    return docs.join(key, same, "left_anti")
+    return docs.join(key.hint("merge"), same, "left_anti")
 
 
 def ascii_lower(text: Column) -> Column:
