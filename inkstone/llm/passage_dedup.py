@@ -27,7 +27,7 @@ from inkstone.llm.word_arrays import Words, chunks, lists, mixed, range_hashes,
 
 ANCHOR_WORDS = 8
 GROUP_WINDOWS = 1_000_000
-CANDIDATES = "a long, b long, doc_id long, text_hash long, start int, length int, n int"
+CANDIDATES = "a long, b long, row long, start int, length int, n int"
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -86,7 +86,7 @@ def _candidate_rows(size: int):
     """Windows with an anchor that may be repeated, grouped as far as a task can see."""
 
     def settle(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        a, b, doc, text, start = (np.concatenate(x) for x in zip(*found))
+        a, b, row, start = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(a, kind="stable")
         new = np.ones(len(a), bool)
         new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
@@ -99,24 +99,23 @@ def _candidate_rows(size: int):
         begins = np.ones(len(sure), bool)
         if len(sure):
             p, q = sure[1:], sure[:-1]
-            begins[1:] = (p != q + 1) | (start[p] != start[q] + 1) | (doc[p] != doc[q]) | (text[p] != text[q])
+            begins[1:] = (p != q + 1) | (start[p] != start[q] + 1) | (row[p] != row[q])
         firsts = sure[begins]
         runs = np.diff(np.append(np.flatnonzero(begins), len(sure)))
         ones = lambda n, value: np.full(n, value, np.int32)
-        own = mixed(text[firsts].view(np.uint64) + start[firsts].astype(np.uint64)).view(np.int64)
+        own = mixed((row[firsts] << 20).view(np.uint64) + start[firsts].astype(np.uint64)).view(np.int64)
         absent = np.concatenate([np.zeros(len(single), bool), np.ones(len(heads), bool), np.zeros(len(firsts), bool)])
         rows = np.concatenate([single, heads, firsts])
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.concatenate([a[single], a[heads], own])),
                 pa.array(np.concatenate([b[single], b[heads], ~own])),
-                pa.array(doc[rows]),
-                pa.array(text[rows]),
+                pa.array(row[rows]),
                 pa.array(start[rows].astype(np.int32), mask=absent),
                 pa.array(np.concatenate([ones(len(single) + len(heads), size), (runs + size - 1).astype(np.int32)])),
                 pa.array(np.concatenate([ones(len(single), 1), ones(len(heads) + len(firsts), 2)])),
             ],
-            ["a", "b", "doc_id", "text_hash", "start", "length", "n"],
+            ["a", "b", "row", "start", "length", "n"],
         )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +130,7 @@ def _candidate_rows(size: int):
             starts = starts[hit]
             text = np.searchsorted(words.bounds, starts, "right") - 1
             a, b = (range_hashes(mixed(words.hashes, salt), starts, starts + size).view(np.int64) for salt in (1, 2))
-            ids = batch.column("doc_id").fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-            found.append((a, b, ids[text], batch.column("text_hash").to_numpy()[text], starts - words.bounds[text]))
+            found.append((a, b, batch.column("row").to_numpy()[text], starts - words.bounds[text]))
             held += len(starts)
             if held >= GROUP_WINDOWS:
                 yield settle(found)
@@ -171,16 +169,17 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
     whole. Repeated rows are copies of each other.
     """
     texts = keyed(docs)
-    anchors = saved(texts.mapInArrow(_anchor_rows(window_words), "doc_id long, text_hash long, anchors array<long>"), "passage-anchors")
-    listed = maybe_repeated(anchors.select("doc_id", "text_hash", F.explode("anchors").alias("anchor")))
-    listed = listed.groupBy("doc_id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
+    found = texts.mapInArrow(_anchor_rows(window_words), "doc_id long, text_hash long, anchors array<long>")
+    # A row number is shuffled with each window instead of the longer key.
+    anchors = saved(found.withColumn("row", F.monotonically_increasing_id()), "passage-anchors")
+    keys = anchors.select("row", "doc_id", "text_hash")
+    listed = maybe_repeated(anchors.select("row", F.explode("anchors").alias("anchor")))
+    listed = listed.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    listed = listed.join(keys, "row").dropDuplicates(["doc_id", "text_hash"])
     candidates = join_rows(texts, listed, "inner").mapInArrow(_candidate_rows(window_words), CANDIDATES)
     same = Window.partitionBy("a", "b")
     repeated = candidates.withColumn("n", F.sum("n").over(same)).where("n > 1 and start is not null")
-    spans = (
-        repeated.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    )
+    spans = repeated.groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("spans")).join(keys, "row").drop("row")
     rest = "doc_id long, text_hash long, n_words long, n_removed long, kept_text string"
     return join_rows(texts, spans, "left").mapInArrow(_rest_rows, rest)
 
