@@ -78,7 +78,8 @@ def maybe_repeated(anchors: DataFrame) -> DataFrame:
     for row in cell:
         sketch = anchors.groupBy(row.alias("cell")).agg(F.count("*").alias("estimate"))
         full = saved(sketch.where("estimate > 1").select("cell"), "passage-sketch")
-        anchors = anchors.join(full, row == full["cell"], "left_semi")
+        # Written, as both the next row and the result read it.
+        anchors = saved(anchors.join(full, row == full["cell"], "left_semi"), "passage-anchors")
     return anchors
 
 
