@@ -28,7 +28,7 @@ from inkstone.llm.word_arrays import chunks
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
 @dataclass
@@ -113,25 +113,55 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
-def _piece_rows(tokenizer: str, capacity: int):
+class WordIds:
+    """Token ids of words. It is broadcast, so one copy serves all tasks of a Python worker.
+
+    Capitals, and marks after a letter or digit, do not change the ids of the rest of a word.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer, self.encoder = tokenizer, None
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def __getstate__(self) -> dict:
+        return {"tokenizer": self.tokenizer, "encoder": None, "words": {}, "stems": {}}
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        stem = word.rstrip(".,;:!?")
+        if not stem or not stem[-1].isalnum():
+            stem = word
+        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
+        """Ids of all words of ``texts``, as little-endian 32-bit numbers."""
+        if self.encoder is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
+
+            self.encoder = Tokenizer.from_str(self.tokenizer)
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        if len(self.stems) > CACHED_WORDS:
+            self.stems.clear()
+        new = {w: self.parts(w) for words in texts for w in words if w not in self.words}
+        stems = list({s for pair in new.values() for s in pair if s not in self.stems})
+        for at in range(0, len(stems), 10_000):
+            part = stems[at : at + 10_000]
+            for stem, found in zip(part, self.encoder.encode_batch(part, add_special_tokens=False)):
+                self.stems[stem] = np.array(found.ids, "<u4").tobytes()
+        self.words.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in new.items())
+        return self.words
+
+
+def _piece_rows(ids_of_words, capacity: int):
     """Tokenize and cut each text; words are looked up, and only new ones tokenized."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        known: dict[str, bytes] = {}
         for batch in chunks(batches):
             texts = [t.split() for t in batch.column("text").to_pylist()]
-            new = list({w for words in texts for w in words if w not in known})
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list({w for words in texts for w in words})
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                for word, found in zip(part, encoder.encode_batch(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+            known = ids_of_words.value.learn(texts)
             out = []
             for i, words in enumerate(texts):
                 ids = b"".join([known[w] for w in words]) + np.array([END_ID], "<u4").tobytes()
@@ -149,12 +179,13 @@ def _piece_rows(tokenizer: str, capacity: int):
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of each text and an end id, in pieces of ``capacity`` ids; the last may be shorter.
 
-    ``ids`` are little-endian 32-bit numbers. White space must not matter to the tokenizer.
+    ``ids`` are little-endian 32-bit numbers. The tokenizer must drop white space and
+    capitals, and must split letters from marks.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = file.read()
+        words = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))
     columns = "doc_id long, text_hash long, piece int, start long, length long, ids_crc32 long, ids binary"
-    return keyed(docs).mapInArrow(_piece_rows(tokenizer, capacity), columns)
+    return keyed(docs).mapInArrow(_piece_rows(words, capacity), columns)
 
 
 def _place_rows(plan: Plan):
