@@ -28,7 +28,8 @@ from inkstone.llm.word_arrays import chunks
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
+# About 200 bytes each.
+CACHED_WORDS = 1_000_000
 
 
 @dataclass
@@ -141,16 +142,28 @@ class WordIds:
             from tokenizers import Tokenizer
 
             self.encoder = Tokenizer.from_str(self.tokenizer)
+            suffix = getattr(self.encoder.model, "end_of_word_suffix", None)
+            self.word_end = np.zeros(self.encoder.get_vocab_size() + 1, bool)
+            if suffix:
+                self.word_end[[i for token, i in self.encoder.get_vocab().items() if token.endswith(suffix)]] = True
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         if len(self.stems) > CACHED_WORDS:
             self.stems.clear()
-        new = {w: self.parts(w) for words in texts for w in words if w not in self.words}
-        stems = list({s for pair in new.values() for s in pair if s not in self.stems})
-        for at in range(0, len(stems), 10_000):
-            part = stems[at : at + 10_000]
-            for stem, found in zip(part, self.encoder.encode_batch(part, add_special_tokens=False)):
-                self.stems[stem] = np.array(found.ids, "<u4").tobytes()
+        new = {w: self.parts(w) for w in {w for words in texts for w in words} - self.words.keys()}
+        stems = {s for pair in new.values() for s in pair if s not in self.stems}
+        plain = [s for s in stems if s.isalpha()]
+        for at in range(0, len(plain), 5000):
+            # Many words at once: the last token of each is marked as the end of a word.
+            part = plain[at : at + 5000]
+            ids = np.array(self.encoder.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.word_end[ids]) + 1
+            if len(ends) == len(part):
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                self.stems.update((s, data[i:j]) for s, i, j in zip(part, [0, *ends], ends))
+        rest = [s for s in stems if s not in self.stems]
+        for stem, found in zip(rest, self.encoder.encode_batch_fast(rest, add_special_tokens=False)):
+            self.stems[stem] = np.array(found.ids, "<u4").tobytes()
         self.words.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in new.items())
         return self.words
 
