@@ -26,18 +26,6 @@ from pyspark.sql import functions as F
 from inkstone.session import ensure_checkpoint_dir
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
-# Inputs estimated below this size are scanned with a plain window: one task can hold them.
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
-SINGLE_TASK_CONF = "spark.inkstone.runningAggregate.singleTaskBytes"
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job runs); very large when unknown."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size if isinstance(size, int) else size.toString())
-    except Exception:
-        return 1 << 62
 
 
 def _combine(kind: str, local: Column, carry: Column) -> Column:
@@ -58,27 +46,15 @@ def running_aggregate(
     *,
     include_current: bool = True,
     blocks: int | None = None,
-    single_task_bytes: int | None = None,
 ) -> DataFrame:
     """Add one column per ``aggs`` entry: the aggregate over the rows of the same
     ``partition_by`` group that come before the row in ``order_by`` order (and the row itself
     when ``include_current``). Null when no row contributes.
-
-    When the optimizer's size estimate of ``df`` is below ``single_task_bytes``, even a
-    single key fits one task, and a plain window is used instead of the blocked scan. The
-    estimate errs on the high side for joins and aggregates, which only selects the blocked
-    path more often. The default comes from the session setting ``SINGLE_TASK_CONF``, else
-    ``SINGLE_TASK_BYTES``.
     """
     spark = df.sparkSession
-    if single_task_bytes is None:
-        single_task_bytes = int(spark.conf.get(SINGLE_TASK_CONF, str(SINGLE_TASK_BYTES)))
     keys = list(partition_by)
     order = list(order_by)
     last = 0 if include_current else -1
-    if _estimated_bytes(df) < single_task_bytes:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-        return df.select("*", *[_AGG[kind](expr).over(w).alias(name) for name, (kind, expr) in aggs.items()])
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select("*", *[expr.alias(f"_v_{name}") for name, (_, expr) in aggs.items()])
     ranged = vals.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(

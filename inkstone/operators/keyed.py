@@ -99,8 +99,8 @@ def delete_counts(table_name: str, table: DataFrame, ids: DataFrame, id_col: str
     d = ids.select(id_col).distinct().withColumn("_hit", F.lit(True))
     j = table.select(id_col).join(d, id_col, "left")
     return j.agg(
-        F.sum(F.when(F.col("_hit"), 1).otherwise(0)).cast("long").alias("rows_deleted"),
-        F.sum(F.when(F.col("_hit"), 0).otherwise(1)).cast("long").alias("rows_kept"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), 1).otherwise(0)), F.lit(0)).cast("long").alias("rows_deleted"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), 0).otherwise(1)), F.lit(0)).cast("long").alias("rows_kept"),
     ).select(F.lit(table_name).alias("table_name"), "rows_deleted", "rows_kept")
 
 

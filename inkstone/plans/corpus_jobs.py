@@ -362,9 +362,11 @@ def verify_counts(expected: DataFrame, indexed: DataFrame, markers: DataFrame) -
 
 
 def expected_commit_docs(feed: DataFrame, commits: DataFrame) -> DataFrame:
-    """Distinct documents per published commit."""
-    v = published_versions(feed, commits)
-    return v.groupBy("index_id", "commit_id").agg(F.count(F.lit(1)).alias("expected_docs"))
+    """Distinct documents per published commit, 0 for a commit without documents."""
+    keys = ["index_id", "commit_id"]
+    sent = feed.select(*keys, "doc_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("expected_docs"))
+    counts = distinct_commits(commits).select(*keys).join(sent, keys, "left")
+    return counts.select(*keys, F.coalesce("expected_docs", F.lit(0)).alias("expected_docs"))
 
 
 

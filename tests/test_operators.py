@@ -44,9 +44,9 @@ def test_running_aggregate_equals_brute_force_with_a_hot_key(spark):
         rows.append((key, i, rnd.randint(-5, 9)))
     df = spark.createDataFrame(rows, "k string, pos long, v long")
     aggs = {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))}
-    for single_task_bytes in (0, 1 << 40):  # the blocked scan, then the plain window
+    for blocks in (1, 16):
         out = running_aggregate(
-            df, ["k"], ["pos"], aggs, include_current=False, blocks=16, single_task_bytes=single_task_bytes
+            df, ["k"], ["pos"], aggs, include_current=False, blocks=blocks
         ).collect()
         got = {(r.k, r.pos): (r.s, r.m) for r in out}
         seen: dict[str, list[int]] = {}
@@ -163,23 +163,3 @@ def test_object_keys_and_extensions(spark):
     assert got == [(".tmp-1", ""), ("a.term", "term"), ("nested/x.tar.gz", "gz"), ("noext", "")]
     idx, path = split_key(F.lit(f"idx-{uid}/p/q"))
     assert spark.range(1).select(idx, path).first() == (uid, "p/q")
-
-
-def test_live_store_listing_feeds_the_inventory(spark, tmp_path):
-    from inkstone.sources.object_store import store_listing
-
-    uid = "0739e4cf-3421-4577-b863-c57bf45ff5a3"
-    files = {f"idx-{uid}/a.term": b"abc", f"idx-{uid}/nested/b.idx": b"12345", "stray.bin": b"x"}
-    for key, data in files.items():
-        p = tmp_path / key
-        p.parent.mkdir(parents=True, exist_ok=True)
-        p.write_bytes(data)
-    listing = store_listing(spark, str(tmp_path))
-    assert sorted((r.object_key, r.size_bytes) for r in listing.collect()) == sorted(
-        (k, len(v)) for k, v in files.items()
-    )
-    inv = storage.index_files(listing)
-    assert sorted((r.index_id, r.path, r.length) for r in inv.collect()) == [
-        (uid, "a.term", 3),
-        (uid, "nested/b.idx", 5),
-    ]

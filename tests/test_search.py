@@ -45,9 +45,8 @@ def _one_document_store(spark):
                 "ix",
                 1,
                 7,
-                "The Old Man and the Sea",
-                "He was an old man who fished alone in a skiff in the Gulf Stream and he had "
-                "gone eighty-four days now without taking a fish.",
+                "A Walk by the Sea",
+                "The harbour was quiet, and three boats lay on the sand until the tide came back.",
                 T0,
             )
         ],
@@ -70,7 +69,7 @@ def test_reload_makes_commit_visible(spark):
     )
     index = search.index_from_feed(feed, commits, fields)
     hits = search.batch_search(requests, index).collect()
-    assert [(h.request_id, h.rank, h.doc_id, h.title) for h in hits] == [(2, 1, 1, "The Old Man and the Sea")]
+    assert [(h.request_id, h.rank, h.doc_id, h.title) for h in hits] == [(2, 1, 1, "A Walk by the Sea")]
     assert hits[0].score == pytest.approx(round(math.log(4 / 3), 6))
 
 
@@ -166,18 +165,3 @@ def test_requests_asking_the_same_words_share_one_answer(spark):
     assert set(got) == {1, 2}
     assert sorted(got[2])[:1] == sorted(got[1])
     assert len(got[2]) == 3
-
-
-def test_blocked_snapshot_scan_gives_the_same_answers(spark, data_dir):
-    from inkstone.functions.scan import SINGLE_TASK_CONF
-
-    root = f"{data_dir}/odd"
-    plain = sorted(map(tuple, search_jobs.resolve_request_snapshot(spark, root).collect()))
-    spark.conf.set(SINGLE_TASK_CONF, "0")
-    try:
-        blocked = sorted(map(tuple, search_jobs.resolve_request_snapshot(spark, root).collect()))
-        hits_blocked = sorted(map(tuple, search_jobs.batch_search(spark, root).collect()))
-    finally:
-        spark.conf.unset(SINGLE_TASK_CONF)
-    assert blocked == plain
-    assert hits_blocked == sorted(map(tuple, search_jobs.batch_search(spark, root).collect()))
