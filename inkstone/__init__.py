@@ -7,7 +7,7 @@ cluster runs it; nothing is gathered on the Spark driver.
 
 Layout:
 
-* ``sources``   - table schemas, readers with schema checks, object-store listings.
+* ``sources``   - table schemas, readers with schema checks.
 * ``functions`` - column expressions: tokenizing, object keys, BM25, ordered scans.
 * ``operators`` - DataFrame-in, DataFrame-out building blocks.
 * ``plans``     - named jobs over a folder of input tables, ``job(spark, tables_dir)``.
