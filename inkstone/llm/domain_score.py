@@ -1,9 +1,9 @@
 """Domain scores by cross-entropy difference.
 
-Two n-gram models of the same order and vocabulary are counted in one pass: a target model of
-trusted documents, and a background model of the whole corpus. A document's score is how many bits
-per byte the target model needs more than the background model. Low scores are text that is typical
-of the target.
+Two n-gram models of the same order are counted in one pass: a target model of trusted documents,
+and a background model of the whole corpus. They share one vocabulary, all n-grams of the corpus. A
+document's score is how many bits per byte the target model needs more than the background model.
+Low scores are text that is typical of the target.
 """
 
 from __future__ import annotations
@@ -11,31 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import gram_counts, losses, trained, trusted_sample
-from inkstone.llm.tables import documents, saved
+from inkstone.llm.ngram_model import losses, with_trust
+from inkstone.llm.tables import documents
 from inkstone.sources.tables import table_path
 
-TARGET_DOCUMENTS = 10_000
-VOCABULARY = 2_000_000
 
+def score_domain(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score each document against all trusted ones and the corpus.
 
-def score_domain(
-    docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS, vocabulary: int = VOCABULARY
-) -> DataFrame:
-    """Score each document against ``target_documents`` trusted ones and the corpus.
-
-    All documents are counted. The shared vocabulary is the ``vocabulary`` most frequent n-grams of
-    the corpus; rarer ones are predicted from shorter ones. Returns one row per document row:
-    ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``target_bits`` and ``background_bits`` per byte,
-    ``score``. Null and empty texts have scores of 0. Without labels, the target model knows nothing
-    and all scores are high.
+    Returns one row per document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``,
+    ``target_bits`` and ``background_bits`` per byte, ``score``. Null and empty texts have scores of
+    0. Without labels, the target model knows nothing and all scores are high.
     """
-    marked = docs.select("doc_id", "text").join(trusted_sample(labels, target_documents), F.col("doc_id") == F.col("trusted_id"), "left")
-    counts = saved(gram_counts(marked, F.col("trusted_id").isNotNull()), "domain-counts")
-    shared = saved(counts.orderBy(F.desc("n"), "gram").limit(vocabulary), "domain-vocabulary")
-    models = {name: trained(shared, column, vocabulary) for name, column in (("target", "n_trusted"), ("background", "n"))}
+    bits = losses(with_trust(docs, labels), target=F.col("trusted"), background=F.lit(True))
     length = F.greatest("n_bytes", F.lit(1))
-    return losses(docs, **models).select(
+    return bits.select(
         "doc_id", "text_hash", "lang", "n_bytes", (F.col("target") / length).alias("target_bits"),
         (F.col("background") / length).alias("background_bits"), ((F.col("target") - F.col("background")) / length).alias("score"),
     )

@@ -1,9 +1,10 @@
-"""Quality classification by perplexity under a model of trusted text.
+"""Quality classification by perplexity under models of trusted text.
 
-A Kneser-Ney model is trained on a sample of documents labelled as good. Its perplexity on each
-document is compared with what labelled good documents of the same language have: above their
-highest half percent, a document is rejected. A short text says little, so every text counts as
-followed by ``PRIOR_BYTES`` bytes of average text of its language.
+Documents fall into two halves by a hash of their id. Each half has a Kneser-Ney model of its
+documents labelled as good, and every document is read by the model of the other half, so that no
+model judges text it has learned. A document's perplexity is compared with what good documents of
+the same language have: above their highest half percent, it is rejected. A short text says little,
+so every text counts as followed by ``PRIOR_BYTES`` bytes of average text of its language.
 """
 
 from __future__ import annotations
@@ -11,31 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import good_ids, gram_counts, losses, trained, trusted_sample
+from inkstone.llm.ngram_model import good_ids, losses, with_trust
 from inkstone.llm.tables import documents, drop_rows, saved
 from inkstone.sources.tables import table_path
 
-TRAINING_DOCUMENTS = 10_000
-MODEL_GRAMS = 2_000_000
 PRIOR_BYTES = 1000
 GOOD_SHARE = 0.995
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS, good_share: float = GOOD_SHARE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, good_share: float = GOOD_SHARE) -> DataFrame:
     """Perplexity per byte of each document, and whether it is good enough for its language.
 
-    The model learns from at most ``training_documents`` labelled documents; thresholds come from all
-    of them. Returns one row per document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``,
-    ``perplexity``, ``threshold``, ``kept``. Null and empty texts have the average perplexity and
-    are kept. A null language is a language of its own. A language without labelled documents takes
-    the threshold of all; without any labels all documents are kept.
+    Models and thresholds come from all documents labelled as good. Returns one row per document row:
+    ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``perplexity``, ``threshold``, ``kept``. Null and
+    empty texts have the average perplexity and are kept. A null language is a language of its own. A
+    language without labelled documents takes the threshold of all; without any labels all documents
+    are kept.
     """
-    sample = trusted_sample(labels, training_documents)
-    trusted = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("trusted_id"))
-    model = trained(gram_counts(trusted, F.lit(True)), "n", MODEL_GRAMS)
-    scores = saved(losses(docs, bits=model), "quality-bits")
+    first_half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    marked = with_trust(docs, labels)
+    bits = losses(marked, first=F.col("trusted") & first_half, second=F.col("trusted") & ~first_half)
+    bits = bits.withColumn("bits", F.when(first_half, F.col("second")).otherwise(F.col("first"))).drop("first", "second")
+    scores = saved(bits, "quality-bits")
 
     good = scores.join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")
     usual = good.where("n_bytes > 0").select("lang", (F.col("bits") / F.col("n_bytes")).alias("rate"))
