@@ -131,7 +131,7 @@ def _loss_rows(models: list[str]):
         for batch in chunks(iter(texts.to_batches())):
             found, bounds = grams_of(batch.column("text"))
             place = np.searchsorted(grams, found)
-            sums = [np.concatenate([[0.0], np.cumsum(bits[m][place])])[bounds] for m in models]
+            sums = [np.concatenate([[0.0], np.cumsum(bits[m][place], dtype=np.float64)])[bounds] for m in models]
             columns = [batch.column(c) for c in ("doc_id", "text_hash", "lang")]
             columns += [pa.array(np.diff(x)) for x in (bounds, *sums)]
             parts.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "lang", "n_bytes", *models]))
@@ -156,21 +156,30 @@ def losses(docs: DataFrame, **models: Column) -> DataFrame:
     counted = "block long, gram long, " + ", ".join(f"{m} long" for m in names)
     counts = saved(blocks.select("block", "text", *names).mapInArrow(_count_rows(names), counted), "block-ngrams")
     model = probabilities(counts.groupBy("gram").agg(*[F.sum(m).alias(m) for m in names]), names)
-    bits = model.select("gram", *[(-F.log2(m)).alias(m) for m in names])
+    bits = model.select("gram", *[(-F.log2(m)).cast("float").alias(m) for m in names])
     needed = counts.select("block", "gram").join(bits, "gram")
     scored = f"{_DOCUMENT}, n_bytes long, " + ", ".join(f"{m} double" for m in names)
     texts = blocks.select("block", "doc_id", "text_hash", "lang", "text")
     return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_loss_rows(names), scored)
 
 
+GOOD = "quality = 1 and coalesce(toxic, 0) = 0"
+
+
 def good_ids(labels: DataFrame) -> DataFrame:
     """Ids of the documents labelled as good and not toxic."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
+    good = labels.where(f"{GOOD} and doc_id is not null")
     return good.select(F.col("doc_id").cast("long").alias("trusted_id")).distinct()
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and ``text`` of ``docs``, and ``trusted``: labelled as good and not toxic."""
+    """``doc_id``, ``lang`` and ``text`` of ``docs`` with two marks.
+
+    ``labelled`` rows have a label of any kind, ``trusted`` ones are labelled as good and not toxic.
+    """
+    known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("label_id"))
+    known = known.agg(F.coalesce(F.bool_or(F.expr(GOOD)), F.lit(False)).alias("good"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
-    rows = rows.join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left")
-    return rows.select("doc_id", "lang", "text", F.col("trusted_id").isNotNull().alias("trusted"))
+    rows = rows.join(known, F.col("doc_id") == F.col("label_id"), "left")
+    trusted = F.coalesce("good", F.lit(False)).alias("trusted")
+    return rows.select("doc_id", "lang", "text", trusted, F.col("label_id").isNotNull().alias("labelled"))

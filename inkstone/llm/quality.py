@@ -2,14 +2,18 @@
 
 Documents fall into two halves by a hash of their id. Each half has a Kneser-Ney model of its
 documents labelled as good, and every document is read by the model of the other half, so that no
-model judges text it has learned. A document's perplexity is compared with what good documents of
-the same language have: above their highest half percent, it is rejected. A short text says little,
-so every text counts as followed by ``PRIOR_BYTES`` bytes of average text of its language.
+model judges text it has learned. A second model of each half learns the documents labelled as poor
+or toxic as well. The bits it saves on a text are the text's likeness to bad documents: near zero for
+ordinary prose, high where a few insults stand in it.
+
+Both figures are compared with what good documents of the same language have. A document above
+their highest quarter percent in either is rejected. A short text says little, so every text counts
+as followed by ``PRIOR_BYTES`` bytes of average text of its language.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.ngram_model import good_ids, losses, with_trust
@@ -17,23 +21,31 @@ from inkstone.llm.tables import documents, drop_rows, saved
 from inkstone.sources.tables import table_path
 
 PRIOR_BYTES = 1000
-GOOD_SHARE = 0.995
+GOOD_SHARE = 0.9975
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, good_share: float = GOOD_SHARE) -> DataFrame:
     """Perplexity per byte of each document, and whether it is good enough for its language.
 
-    Models and thresholds come from all documents labelled as good. Returns one row per document row:
-    ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``perplexity``, ``threshold``, ``kept``. Null and
-    empty texts have the average perplexity and are kept. A null language is a language of its own. A
-    language without labelled documents takes the threshold of all; without any labels all documents
-    are kept.
+    Models come from all labelled documents, thresholds from all good ones. Returns one row per
+    document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``perplexity`` and its
+    ``threshold``, ``likeness`` to bad documents (bits per byte) and its ``likeness_threshold``,
+    ``kept``. Null and empty texts have the average perplexity and are kept. A null language is a
+    language of its own. A language without labelled documents takes the thresholds of all; without
+    any labels all documents are kept.
     """
     first_half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    marked = with_trust(docs, labels)
-    bits = losses(marked, first=F.col("trusted") & first_half, second=F.col("trusted") & ~first_half)
-    bits = bits.withColumn("bits", F.when(first_half, F.col("second")).otherwise(F.col("first"))).drop("first", "second")
-    scores = saved(bits, "quality-bits")
+    good, known = F.col("trusted"), F.col("labelled")
+    bits = losses(
+        with_trust(docs, labels), good_1=good & first_half, good_2=good & ~first_half,
+        known_1=known & first_half, known_2=known & ~first_half,
+    )
+    good_bits = F.when(first_half, F.col("good_2")).otherwise(F.col("good_1"))
+    known_bits = F.when(first_half, F.col("known_2")).otherwise(F.col("known_1"))
+    scores = saved(
+        bits.select("doc_id", "text_hash", "lang", "n_bytes", good_bits.alias("bits"), (good_bits - known_bits).alias("saved_bits")),
+        "quality-bits",
+    )
 
     good = scores.join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")
     usual = good.where("n_bytes > 0").select("lang", (F.col("bits") / F.col("n_bytes")).alias("rate"))
@@ -41,19 +53,28 @@ def judge_quality(docs: DataFrame, labels: DataFrame, good_share: float = GOOD_S
     usual = usual.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("rate", 0.5).alias("usual"))
 
     def rated(rows: DataFrame) -> DataFrame:
-        prior = F.coalesce("usual", "all_usual", F.lit(8.0))
+        prior, length = F.coalesce("usual", "all_usual", F.lit(8.0)), F.col("n_bytes") + PRIOR_BYTES
         rows = rows.join(usual, rows["lang"].eqNullSafe(usual["of"]), "left").drop("of").crossJoin(anywhere)
-        bits = (F.col("bits") + PRIOR_BYTES * prior) / (F.col("n_bytes") + PRIOR_BYTES)
-        return rows.withColumn("perplexity", F.pow(F.lit(2.0), bits)).drop("usual", "all_usual")
+        perplexity = F.pow(F.lit(2.0), (F.col("bits") + PRIOR_BYTES * prior) / length)
+        return rows.select(
+            "doc_id", "text_hash", "lang", "n_bytes", perplexity.alias("perplexity"), (F.col("saved_bits") / length).alias("likeness")
+        )
+
+    def limits(prefix: str) -> list[Column]:
+        return [
+            F.percentile_approx(c, good_share, 100_000).alias(prefix + name)
+            for c, name in (("perplexity", "threshold"), ("likeness", "likeness_threshold"))
+        ]
 
-    limit = F.percentile_approx("perplexity", good_share, 100_000)
-    known = saved(rated(good).groupBy("lang").agg(limit.alias("threshold")), "quality-limits").withColumnRenamed("lang", "of")
-    overall = rated(good).agg(limit.alias("all_threshold"))
+    by_language = saved(rated(good).groupBy(F.col("lang").alias("of")).agg(*limits("")), "quality-limits")
     found = rated(scores)
-    found = found.join(known, found["lang"].eqNullSafe(known["of"]), "left").crossJoin(overall)
-    found = found.withColumn("threshold", F.coalesce("threshold", "all_threshold"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)) | (F.col("n_bytes") == 0)
-    return found.select("doc_id", "text_hash", "lang", "n_bytes", "perplexity", "threshold", kept.alias("kept"))
+    found = found.join(by_language, found["lang"].eqNullSafe(by_language["of"]), "left").crossJoin(rated(good).agg(*limits("all_")))
+    found = found.withColumns({c: F.coalesce(c, f"all_{c}") for c in ("threshold", "likeness_threshold")})
+    usual_text = (F.col("perplexity") <= F.col("threshold")) & (F.col("likeness") <= F.col("likeness_threshold"))
+    return found.select(
+        "doc_id", "text_hash", "lang", "n_bytes", "perplexity", "threshold", "likeness", "likeness_threshold",
+        (F.coalesce(usual_text, F.lit(True)) | (F.col("n_bytes") == 0)).alias("kept"),
+    )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
