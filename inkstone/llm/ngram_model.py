@@ -173,13 +173,14 @@ def good_ids(labels: DataFrame) -> DataFrame:
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and ``text`` of ``docs`` with two marks.
+    """``doc_id``, ``lang`` and ``text`` of ``docs`` with two marks from their labels.
 
-    ``labelled`` rows have a label of any kind, ``trusted`` ones are labelled as good and not toxic.
+    ``trusted`` rows are good and not toxic, ``toxic`` ones are toxic. A document with both kinds of
+    labels has both marks.
     """
+    marks = {"trusted": F.expr(GOOD), "toxic": F.col("toxic") == 1}
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("label_id"))
-    known = known.agg(F.coalesce(F.bool_or(F.expr(GOOD)), F.lit(False)).alias("good"))
+    known = known.agg(*[F.bool_or(F.coalesce(holds, F.lit(False))).alias(m) for m, holds in marks.items()])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
     rows = rows.join(known, F.col("doc_id") == F.col("label_id"), "left")
-    trusted = F.coalesce("good", F.lit(False)).alias("trusted")
-    return rows.select("doc_id", "lang", "text", trusted, F.col("label_id").isNotNull().alias("labelled"))
+    return rows.select("doc_id", "lang", "text", *[F.coalesce(m, F.lit(False)).alias(m) for m in marks])

@@ -2,8 +2,8 @@
 
 Documents fall into two halves by a hash of their id. Each half has a Kneser-Ney model of its
 documents labelled as good, and every document is read by the model of the other half, so that no
-model judges text it has learned. A second model of each half learns the documents labelled as poor
-or toxic as well. The bits it saves on a text are the text's likeness to bad documents: near zero for
+model judges text it has learned. A second model of each half learns the documents labelled as
+toxic as well. The bits it saves on a text are the text's likeness to toxic documents: near zero for
 ordinary prose, high where a few insults stand in it.
 
 Both figures are compared with what good documents of the same language have. A document above
@@ -27,15 +27,15 @@ GOOD_SHARE = 0.9975
 def judge_quality(docs: DataFrame, labels: DataFrame, good_share: float = GOOD_SHARE) -> DataFrame:
     """Perplexity per byte of each document, and whether it is good enough for its language.
 
-    Models come from all labelled documents, thresholds from all good ones. Returns one row per
+    Models come from all good and toxic documents, thresholds from all good ones. Returns one row per
     document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``perplexity`` and its
-    ``threshold``, ``likeness`` to bad documents (bits per byte) and its ``likeness_threshold``,
+    ``threshold``, ``likeness`` to toxic documents (bits per byte) and its ``likeness_threshold``,
     ``kept``. Null and empty texts have the average perplexity and are kept. A null language is a
     language of its own. A language without labelled documents takes the thresholds of all; without
     any labels all documents are kept.
     """
     first_half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    good, known = F.col("trusted"), F.col("labelled")
+    good, known = F.col("trusted"), F.col("trusted") | F.col("toxic")
     bits = losses(
         with_trust(docs, labels), good_1=good & first_half, good_2=good & ~first_half,
         known_1=known & first_half, known_2=known & ~first_half,
