@@ -1,0 +1,145 @@
+"""Interpolated modified Kneser-Ney models over the bytes of texts, counted and looked up in shards.
+
+These are the models of ``ngram_model`` for more n-grams than one machine can hold. Counts and
+probabilities are tables spread over the cluster by n-gram, and all n-grams of all texts take part.
+Documents are laid out in blocks of a few megabytes. A block asks for each of its different n-grams
+once, a join brings their probabilities, and the texts of the block are scored with them. An n-gram
+has at most 256 successors and predecessors, so no group is large.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from inkstone.llm.ngram_model import ORDER, grams_of
+from inkstone.llm.tables import saved
+from inkstone.llm.word_arrays import chunks
+
+BLOCK_BYTES = 8 << 20
+_DOCUMENT = "doc_id long, text_hash long, lang string"
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the blocks. Should two ever draw the same number, they are scored as one."""
+    for batch in chunks(batches, BLOCK_BYTES):
+        number = pa.array(np.full(batch.num_rows, uuid.uuid4().int >> 65))
+        yield pa.RecordBatch.from_arrays([number, *batch.columns], ["block", *batch.schema.names])
+
+
+def _count_rows(models: list[str]):
+    """How often each n-gram of a block stands in the texts that each model learns from."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            cuts = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(first, last - first)
+                grams, bounds = grams_of(part.column("text"))
+                known, n = np.unique(grams, return_counts=True)
+                columns = [np.full(len(known), blocks[first]), known]
+                for model in models:
+                    learns = part.column(model).to_numpy(zero_copy_only=False)
+                    counts = n
+                    if not learns.all():
+                        found, n_found = np.unique(grams[np.repeat(learns, np.diff(bounds))], return_counts=True)
+                        counts = np.zeros(len(known), np.int64)
+                        counts[np.searchsorted(known, found)] = n_found
+                    columns.append(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "gram", *models])
+
+    return rows
+
+
+def _discount(level: DataFrame, model: str) -> Column:
+    """What is taken off each count of ``model``, from how many n-grams were counted 1 to 4 times."""
+    tally = level.agg(*[F.count_if(F.col(model) == k) for k in (1, 2, 3, 4)]).first()
+    tally = [n + 1e-9 for n in tally]
+    base = tally[0] / (tally[0] + 2 * tally[1])
+    found = [k - (k + 1) * base * tally[k] / tally[k - 1] for k in (1, 2, 3)]
+    one, two, more = (float(np.clip(d, 0.1, top)) for d, top in zip(found, (0.95, 1.9, 2.9)))
+    n = F.col(model)
+    return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+
+
+def probabilities(counts: DataFrame, models: list[str]) -> DataFrame:
+    """Probability of the last byte of each ``gram`` after the bytes before it, in a column for each model.
+
+    ``counts`` has one row per n-gram, with its count in the text of each model; a count may be 0.
+    Shorter n-grams are counted by how many different bytes stand before them.
+    """
+    levels = [saved(counts, "ngram-counts")]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * order)) - 1)).alias("gram")
+        seen = [F.count_if(F.col(m) > 0).alias(m) for m in models]
+        levels.append(saved(levels[-1].groupBy(shorter).agg(*seen), "ngram-counts"))
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        taken = {m: _discount(level, m) for m in models}
+        if lower is None:
+            level = level.withColumns({f"{m}_lower": F.lit(1 / 256) for m in models})
+        else:
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * (order - 1))) - 1))
+            level = level.withColumn("shorter", shorter).join(lower, "shorter")
+        level = level.select(
+            "gram", *models, *[f"{m}_lower" for m in models],
+            *[F.sum(m).over(context).alias(f"{m}_total") for m in models],
+            *[F.sum(taken[m]).over(context).alias(f"{m}_spare") for m in models],
+        )
+        mixed = {
+            m: F.when(F.col(f"{m}_total") == 0, F.col(f"{m}_lower")).otherwise(
+                (F.col(m) - taken[m] + F.col(f"{m}_spare") * F.col(f"{m}_lower")) / F.col(f"{m}_total")
+            )
+            for m in models
+        }
+        lower = level.select(F.col("gram").alias("shorter"), *[p.alias(f"{m}_lower") for m, p in mixed.items()])
+    return lower.select(F.col("shorter").alias("gram"), *[F.col(f"{m}_lower").alias(m) for m in models])
+
+
+def _loss_rows(models: list[str]):
+    def rows(texts: pa.Table, known: pa.Table) -> pa.Table:
+        grams = known.column("gram").to_numpy()
+        order = np.argsort(grams)
+        grams = grams[order]
+        bits = {m: known.column(m).to_numpy()[order] for m in models}
+        parts = []
+        for batch in chunks(iter(texts.to_batches())):
+            found, bounds = grams_of(batch.column("text"))
+            place = np.searchsorted(grams, found)
+            sums = [np.concatenate([[0.0], np.cumsum(bits[m][place], dtype=np.float64)])[bounds] for m in models]
+            columns = [batch.column(c) for c in ("doc_id", "text_hash", "lang")]
+            columns += [pa.array(np.diff(x)) for x in (bounds, *sums)]
+            parts.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "lang", "n_bytes", *models]))
+        return pa.Table.from_batches(parts)
+
+    return rows
+
+
+def losses(docs: DataFrame, **models: Column) -> DataFrame:
+    """Bits that each model needs for each text.
+
+    Each model is a condition on ``docs`` that marks the rows it learns from. Returns one row per row:
+    ``doc_id``, ``text_hash``, ``lang``, ``n_bytes`` and a column for each model. A null text is empty.
+    """
+    names = list(models)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    marks = [F.coalesce(learns, F.lit(False)).alias(m) for m, learns in models.items()]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), "lang", text.alias("text"), *marks)
+    kept = f"block long, {_DOCUMENT}, text string, " + ", ".join(f"{m} boolean" for m in names)
+    blocks = saved(rows.mapInArrow(_block_rows, kept), "text-blocks")
+
+    counted = "block long, gram long, " + ", ".join(f"{m} long" for m in names)
+    counts = saved(blocks.select("block", "text", *names).mapInArrow(_count_rows(names), counted), "block-ngrams")
+    model = probabilities(counts.groupBy("gram").agg(*[F.sum(m).alias(m) for m in names]), names)
+    bits = model.select("gram", *[(-F.log2(m)).cast("float").alias(m) for m in names])
+    needed = counts.select("block", "gram").join(bits, "gram")
+    scored = f"{_DOCUMENT}, n_bytes long, " + ", ".join(f"{m} double" for m in names)
+    texts = blocks.select("block", "doc_id", "text_hash", "lang", "text")
+    return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_loss_rows(names), scored)
