@@ -13,7 +13,7 @@ as followed by ``PRIOR_BYTES`` bytes of average text of its language.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.ngram_model import bounded_sample, good_ids, gram_counts, losses, trained
@@ -55,27 +55,27 @@ def judge_quality(
 
     good = scores.join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")
     usual = good.where("n_bytes > 0").select("lang", (F.col("bits") / F.col("n_bytes")).alias("rate"))
-    anywhere = usual.agg(F.percentile_approx("rate", 0.5).alias("all_usual"))
+    anywhere = usual.agg(F.percentile_approx("rate", 0.5)).first()[0] or 8.0
     usual = usual.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("rate", 0.5).alias("usual"))
 
     def rated(rows: DataFrame) -> DataFrame:
-        prior, length = F.coalesce("usual", "all_usual", F.lit(8.0)), F.col("n_bytes") + PRIOR_BYTES
-        rows = rows.join(usual, rows["lang"].eqNullSafe(usual["of"]), "left").drop("of").crossJoin(anywhere)
+        prior, length = F.coalesce("usual", F.lit(anywhere)), F.col("n_bytes") + PRIOR_BYTES
+        rows = rows.join(usual, rows["lang"].eqNullSafe(usual["of"]), "left").drop("of")
         perplexity = F.pow(F.lit(2.0), (F.col("bits") + PRIOR_BYTES * prior) / length)
         return rows.select(
             "doc_id", "text_hash", "lang", "n_bytes", perplexity.alias("perplexity"), (F.col("saved_bits") / length).alias("likeness")
         )
 
-    def limits(prefix: str) -> list[Column]:
-        return [
-            F.percentile_approx(c, good_share, 100_000).alias(prefix + name)
-            for c, name in (("perplexity", "threshold"), ("likeness", "likeness_threshold"))
-        ]
+    limits = [
+        F.percentile_approx(c, good_share, 100_000).alias(name)
+        for c, name in (("perplexity", "threshold"), ("likeness", "likeness_threshold"))
+    ]
 
-    by_language = saved(rated(good).groupBy(F.col("lang").alias("of")).agg(*limits("")), "quality-limits")
+    by_language = saved(rated(good).groupBy(F.col("lang").alias("of")).agg(*limits), "quality-limits")
     found = rated(scores)
-    found = found.join(by_language, found["lang"].eqNullSafe(by_language["of"]), "left").crossJoin(rated(good).agg(*limits("all_")))
-    found = found.withColumns({c: F.coalesce(c, f"all_{c}") for c in ("threshold", "likeness_threshold")})
+    found = found.join(by_language, found["lang"].eqNullSafe(by_language["of"]), "left")
+    overall = rated(good).agg(*limits).first().asDict()
+    found = found.withColumns({c: F.coalesce(c, F.lit(value).cast("double")) for c, value in overall.items()})
     usual_text = (F.col("perplexity") <= F.col("threshold")) & (F.col("likeness") <= F.col("likeness_threshold"))
     return found.select(
         "doc_id", "text_hash", "lang", "n_bytes", "perplexity", "threshold", "likeness", "likeness_threshold",
