@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkstone.functions.text import tokens
-from inkstone.operators.versions import VERSION_KEY, distinct_fields, field_flags
+from inkstone.operators.versions import VERSION_KEY, distinct_fields, field_flags, join_on_index
 
 TEXT_FIELDS = ("title", "body")
 
@@ -34,7 +34,7 @@ def field_rows(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
     fields = distinct_fields(index_fields).select(
         "index_id", F.col("field_name").alias("field"), "indexed", "stored"
     )
-    return versions.join(fields, "index_id").select(
+    return join_on_index(versions, fields).select(
         *VERSION_KEY, "field", field_text().alias("text"), "indexed", "stored"
     )
 
@@ -56,9 +56,9 @@ def postings(
 ) -> DataFrame:
     """One row per version, indexed field and distinct term: ``tf`` and the field's ``dl``.
 
-    With ``terms`` (columns ``index_id``, ``term``), only postings of those terms are kept;
-    the filter runs before the shuffle, so a search pays only for its query words. When
-    ``terms`` is a broadcast of a bounded list, the filter is a map-side hash lookup.
+    With ``terms`` (columns ``index_id``, ``term``), only postings of those terms are kept.
+    Words are counted first, so that a common word meets ``terms`` once per document; Spark
+    moves the filter before the count when ``terms`` is small enough to broadcast.
     """
     return postings_from_tokens(tokenized_fields(versions, index_fields, tokenizer), terms)
 
@@ -66,13 +66,10 @@ def postings(
 def postings_from_tokens(tok: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Postings of already tokenized fields (see :func:`tokenized_fields`)."""
     exploded = tok.select(*VERSION_KEY, "field", "dl", F.explode("tokens").alias("term"))
+    counted = exploded.groupBy(*VERSION_KEY, "field", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
     if terms is not None:
-        exploded = exploded.join(terms.select("index_id", "term"), ["index_id", "term"], "left_semi")
-    return (
-        exploded.groupBy(*VERSION_KEY, "field", "term", "dl")
-        .agg(F.count(F.lit(1)).alias("tf"))
-        .select(*VERSION_KEY, "field", "term", "tf", "dl")
-    )
+        counted = counted.join(terms.select("index_id", "term"), ["index_id", "term"], "left_semi")
+    return counted.select(*VERSION_KEY, "field", "term", "tf", "dl")
 
 
 def field_totals(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def stored_fields(versions: DataFrame, index_fields: DataFrame) -> DataFrame:
     """One row per version: the stored title and body (null when that field is not stored,
     or the index declares no fields) and the flags."""
     flags = field_flags(index_fields)
-    return versions.join(flags, "index_id", "left").select(
+    return join_on_index(versions, flags, "left").select(
         *VERSION_KEY,
         F.when(F.col("title_stored"), F.col("title")).alias("title"),
         F.when(F.col("body_stored"), F.col("body")).alias("body"),

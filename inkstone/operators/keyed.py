@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkstone.operators.versions import join_on_index
+
 
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str], value: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row greatest in ``order`` (compared left to right).
@@ -130,8 +132,7 @@ def constraint_violations(
         .select(F.lit("not_null").alias("violation"), "index_id", "path", "n_rows")
     )
     fk = (
-        base.where(F.col("index_id").isNotNull())
-        .join(parent_ids.select("index_id").distinct(), "index_id", "left_anti")
+        join_on_index(base.where(F.col("index_id").isNotNull()), parent_ids.select("index_id").distinct(), "left_anti", ("path",))
         .groupBy("index_id", "path")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("foreign_key").alias("violation"), "index_id", "path", "n_rows")

@@ -93,40 +93,17 @@ def index_from_feed(
     )
 
 
-# Up to this many distinct query words are pushed to the postings scan as a literal IN list.
-MAX_PUSHED_TERMS = 10_000
+TERM_BUCKETS = 256
 
 
-def query_terms_table(
-    requests: DataFrame, tokenizer: Callable[[Column | str], Column] = tokens, max_terms: int = MAX_PUSHED_TERMS
-) -> tuple[DataFrame, list[str] | None]:
-    """Distinct (index_id, term) pairs the requests ask for, and their words as a list.
-
-    The pairs are read with a limit: when there are at most ``max_terms`` they come back as
-    a broadcast table of proven size together with the word list; otherwise the pairs stay
-    a distributed table and the list is None.
-    """
-    pairs = request_terms(requests, tokenizer).select("index_id", "term").distinct()
-    rows = pairs.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        return pairs, None
-    spark = requests.sparkSession
-    small = spark.createDataFrame([(r.index_id, r.term) for r in rows], "index_id string, term string")
-    return F.broadcast(small), sorted({r.term for r in rows})
+def term_bucket() -> Column:
+    """The bucket that holds the postings of an index's word in a written index."""
+    return F.pmod(F.xxhash64("index_id", "term"), F.lit(TERM_BUCKETS)).cast("int")
 
 
-def with_term_filter(index: SearchIndex, requests: DataFrame, max_terms: int = MAX_PUSHED_TERMS) -> SearchIndex:
-    """The index with its postings filtered to the requests' query words.
-
-    When the batch asks for at most ``max_terms`` distinct words they become a literal IN
-    filter that reaches the Parquet scan, where row groups of a term-sorted postings table
-    are skipped by their statistics; beyond it the join alone restricts postings.
-    """
-    _, words = query_terms_table(requests, index.tokenizer, max_terms)
-    if words is None:
-        return index
-    kept = index.postings.where(F.col("term").isin(words))
-    return SearchIndex(kept, index.versions, index.commits, index.stored, index.fields, index.tokenizer, index.length_norm)
+def query_terms_table(requests: DataFrame, tokenizer: Callable[[Column | str], Column] = tokens) -> DataFrame:
+    """Distinct (index_id, term) pairs the requests ask for."""
+    return request_terms(requests, tokenizer).select("index_id", "term").distinct()
 
 
 def distinct_requests(search_requests: DataFrame) -> DataFrame:
@@ -531,8 +508,8 @@ __all__ = [
     "SearchIndex",
     "QuerySearch",
     "index_from_feed",
+    "term_bucket",
     "query_terms_table",
-    "with_term_filter",
     "distinct_requests",
     "effective_top_k",
     "request_terms",

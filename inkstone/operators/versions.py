@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_KEY = ["index_id", "commit_id", "doc_id"]
+INDEX_PARTS = 64
 
 
 def end_of_time() -> Column:
@@ -25,6 +26,17 @@ def end_of_time() -> Column:
     return F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
 
 
+def join_on_index(
+    rows: DataFrame, table: DataFrame, how: str = "inner", spread: tuple[str, ...] = ("commit_id", "doc_id")
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per index. Each of these rows is copied
+    ``INDEX_PARTS`` times, so that the rows of a busy index are dealt over as many tasks."""
+    parts = F.sequence(F.lit(0).cast("long"), F.lit(INDEX_PARTS - 1).cast("long"))
+    copies = table.withColumn("_part", F.explode(parts))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(INDEX_PARTS).cast("long")))
+    return dealt.join(copies, ["index_id", "_part"], how).drop("_part")
+
+
 def distinct_commits(commit_log: DataFrame) -> DataFrame:
     """One row per published (index_id, commit_id) with its earliest committed_at."""
     return commit_log.groupBy("index_id", "commit_id").agg(

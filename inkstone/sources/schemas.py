@@ -93,6 +93,7 @@ COMMIT_MARKERS = _schema(("index_id", S), ("commit_id", L), ("committed_at", TS)
 # Data tables of a written index carry the build run ("batch") that wrote them as their
 # partition column; a commit marker names the batch that holds the commit.
 BATCH = T.StructField("batch", S, True)
+BUCKET = T.StructField("bucket", T.IntegerType(), True)
 
 INDEX_SCHEMAS: dict[str, T.StructType] = {
     "postings": POSTINGS,

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from inkstone.operators.versions import distinct_commits
+from inkstone.operators import indexing, search
+from inkstone.operators.versions import distinct_commits, published_versions
 from inkstone.plans import catalog_jobs, corpus_jobs, index_jobs, index_store, search_jobs, storage_jobs
 from inkstone.plans.common import load
 from inkstone.session import checkpoint_root
@@ -108,3 +110,31 @@ def test_feed_validation_counts_every_row(spark, root):
     dup = v.where(F.col("reason") == "duplicate").count()
     feed = load(spark, root, "doc_feed")
     assert dup == feed.count() - feed.distinct().count()
+
+
+def test_text_of_a_busy_index_is_not_joined_in_one_task(spark, data_dir):
+    feed, commits, fields = load(spark, f"{data_dir}/sf0.001", "doc_feed", "commit_log", "index_fields")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = indexing.postings(published_versions(feed, commits), fields)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    keys = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)
+    assert keys and all("," in k for k in keys)
+
+
+def test_more_words_than_fit_in_a_list_find_their_documents(spark, tmp_path, data_dir):
+    root = f"{data_dir}/sf0.001"
+    feed, commits, fields, requests = load(spark, root, "doc_feed", "commit_log", "index_fields", "search_requests")
+    index_jobs.build_search_index(spark, root, str(tmp_path / "index"))
+    # Made-up query words that no document holds.
+    unknown = " ".join(f"zzq{i}" for i in range(12_000))
+    few = search.distinct_requests(requests).orderBy("request_id").limit(5)
+    many = few.withColumn("query_text", F.concat_ws(" ", "query_text", F.lit(unknown)))
+    found = []
+    for asked in (few, many):
+        index = index_store.read_index(spark, str(tmp_path / "index"), fields, asked)
+        found.append(sorted(map(repr, search.batch_search(asked, index).collect())))
+    assert found[0] == found[1] and found[0]

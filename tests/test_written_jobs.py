@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from inkstone.plans import catalog_jobs, corpus_jobs, outputs, storage_jobs
+from inkstone.plans import catalog_jobs, corpus_jobs, index_jobs, outputs, search_jobs, storage_jobs
 
 
 @pytest.mark.parametrize(
@@ -13,12 +13,13 @@ from inkstone.plans import catalog_jobs, corpus_jobs, outputs, storage_jobs
         (catalog_jobs, "sync_metadata_catalog"), (catalog_jobs, "register_indexes"),
         (catalog_jobs, "purge_orphan_catalog_rows"), (catalog_jobs, "cascade_delete_indexes"),
         (corpus_jobs, "validate_document_feed"), (storage_jobs, "assemble_blobs"),
+        (search_jobs, "validate_search_requests"), (storage_jobs, "ingest_blob_batch"), (corpus_jobs, "compact_index"),
     ],
 )
 def test_written_rows_equal_computed_rows(spark, data_dir, module, name):
     root = f"{data_dir}/odd" if name != "assemble_blobs" else f"{data_dir}/sf0.001"
     want = getattr(module, name)(spark, root)
-    got = getattr(outputs, name)(spark, root)
+    got = getattr(index_jobs if name == "compact_index" else outputs, name)(spark, root)
     assert got.columns == want.columns
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
