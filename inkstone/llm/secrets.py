@@ -104,7 +104,8 @@ def _secret_rows(allowed: list[str]):
             look = _longest_run(data, classes[0], cuts, 16) | _longest_run(data, classes[1], cuts, WINDOW)
             spans = []
             for text, long in zip(texts, look):
-                # Only texts that can hold a secret are searched.
+                # Only texts that can hold a secret are searched. An access key may be shorter than a window.
+                long = long or b"AKIA" in text
                 low = b"" if long else text.lower()
                 found = find_secrets(text.decode(), harmless) if long or any(n in low for n in NAMES) else []
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
