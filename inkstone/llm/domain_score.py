@@ -11,24 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import bounded_sample, good_ids
+from inkstone.llm.ngram_model import good_ids
 from inkstone.llm.sharded_ngrams import losses
 from inkstone.llm.tables import documents
 from inkstone.sources.tables import table_path
 
 
-TARGET_DOCUMENTS = 100_000
-
-
-def score_domain(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
-    """Score each document against at most ``target_documents`` trusted ones and the whole corpus.
+def score_domain(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score each document against all trusted ones and the whole corpus.
 
     Returns one row per document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``,
     ``target_bits`` and ``background_bits`` per byte, ``score``. Null and empty texts have scores of
     0. Without labels, the target model knows nothing and all scores are high.
     """
-    target = bounded_sample(good_ids(labels), target_documents)
-    rows = docs.select("doc_id", "lang", "text").join(target, F.col("doc_id") == F.col("trusted_id"), "left")
+    rows = docs.select("doc_id", "lang", "text").join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left")
     bits = losses(rows, target=F.col("trusted_id").isNotNull(), background=F.lit(True))
     length = F.greatest("n_bytes", F.lit(1))
     return bits.select(
