@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,6 +32,9 @@ CAPACITY = 4096
 END_ID = 1
 # About 200 bytes each.
 CACHED_WORDS = 1_000_000
+# Python takes these for white space, tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
 
 @dataclass
@@ -114,10 +119,16 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
+def split_words(text: str) -> list[str]:
+    """Cut ``text`` only at characters that tokenizers drop as white space."""
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 class WordIds:
     """Token ids of words. It is broadcast, so one copy serves all tasks of a Python worker.
 
-    Capitals, and marks after a letter or digit, do not change the ids of the rest of a word.
+    Capitals, and marks after a letter or digit, do not change the ids of the rest of a word. Only
+    special tokens, such as ``<|endoftext|>``, must be written exactly.
     """
 
     def __init__(self, tokenizer: str):
@@ -131,9 +142,10 @@ class WordIds:
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
         stem = word.rstrip(".,;:!?")
-        if not stem or not stem[-1].isalnum():
+        # Some letters are normalized to a letter and a mark, and the marks after them join that one.
+        if not stem or not unicodedata.normalize("NFC", stem[-1]).lower()[-1].isalnum():
             stem = word
-        return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+        return stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem) :]
 
     def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
         """Ids of all words of ``texts``, as little-endian 32-bit numbers."""
@@ -173,7 +185,7 @@ def _piece_rows(ids_of_words, capacity: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            texts = [t.split() for t in batch.column("text").to_pylist()]
+            texts = [split_words(t) for t in batch.column("text").to_pylist()]
             known = ids_of_words.value.learn(texts)
             out = []
             for i, words in enumerate(texts):
@@ -193,7 +205,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     """The token ids of each text and an end id, in pieces of ``capacity`` ids; the last may be shorter.
 
     ``ids`` are little-endian 32-bit numbers. The tokenizer must drop white space and
-    capitals, and must split letters from marks.
+    capitals, and must split letters from marks. Its special tokens must have the form ``<|name|>``.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         words = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))
