@@ -7,13 +7,14 @@ suffixes below each word are counted. Words with more suffixes than fit in one p
 their next word, and counted again. All prefixes found this way are dealt into groups, and each
 group's subtree is built by a task of its own: sorted suffixes, whose common prefixes are the nodes.
 
-Tasks add up equal suffixes before they send them. Nodes above a prefix that was extended are counted in
+A task sends each prefix once for each chunk of text, with all that follows it there. Nodes above a prefix that was extended are counted in
 several groups, and these counts are added at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ from pyspark.sql.window import Window
 from inkstone.llm.tables import documents, saved
 from inkstone.llm.word_arrays import chunks, mixed, words_of
 
-CHUNK_BYTES = 16 << 20
+# Arrays of about 30 times this size are held at once.
+CHUNK_BYTES = 6 << 20
 # Suffixes in a subtree, about 100 bytes each in its task.
-GROUP_SUFFIXES = 500_000
+GROUP_SUFFIXES = 250_000
 ENDS_WORD = np.isin(np.arange(256), list(b" \t.,;:!?\n\x0b\x0c\r"))
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 
@@ -98,38 +100,54 @@ def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _prefix_rows(length: int, full: list[np.ndarray]):
+def _prefix_counts(batch: pa.RecordBatch, length: int, full: list[np.ndarray]) -> pa.RecordBatch:
     """How many suffixes start with each prefix one word longer than those in ``full``."""
+    here: slice | np.ndarray = slice(None)
+    for prefix, extended in zip(Suffixes(batch, length).prefixes(), [*full, None]):
+        prefix = prefix[here]
+        if extended is not None:
+            inside = np.flatnonzero(is_in(prefix, extended))
+            here = inside if isinstance(here, slice) else here[inside]
+    values, n = np.unique(prefix, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["prefix", "n"])
+
+
+def _seen_subtrees(batch: pa.RecordBatch, length: int, full: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    """What follows each prefix, with counts. The last digit of a group is the number of words in its prefixes."""
+    suffixes = Suffixes(batch, length)
+    at, n = suffixes.distinct()
+    group, words = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for size, (prefix, extended) in enumerate(zip_longest(suffixes.prefixes(at), full, fillvalue=np.zeros(0, np.int64)), 1):
+        ends = (words == 0) & ~is_in(prefix, extended)
+        group[ends], words[ends] = prefix[ends] % groups * 10 + size, size
+    # A row starts where the language or one of the words in the prefix changes.
+    lang = suffixes.lang[at]
+    changes, starts = np.diff(lang, prepend=-1) != 0, np.zeros(len(at), bool)
+    heads, tails = [], []
+    for size, follows in enumerate(suffixes.after, 1):
+        word = follows[at]
+        changes = changes | (np.diff(word, prepend=-1) != 0)
+        starts |= changes & (words == size)
+        for parts, absent in ((heads, size > words), (tails, size <= words)):
+            parts.append(suffixes.vocabulary.take(pa.array(word - 1, mask=absent | (word == 0))))
+    rows = np.flatnonzero(starts)
+    bounds = pa.array(np.append(rows, len(at)), pa.int32())
+    prefix = pc.binary_join_element_wise(*[p.take(pa.array(rows)) for p in heads], " ", null_handling="skip")
+    # Each begins with a space, or is empty.
+    tail = pc.binary_join_element_wise("", *tails, " ", null_handling="skip")
+    tail = pc.binary_join(pa.ListArray.from_arrays(bounds, tail), "\n")
+    counts = pa.ListArray.from_arrays(bounds, pa.array(n, pa.int32()))
+    columns = [pa.array(group[rows]), suffixes.langs.take(pa.array(lang[rows])), prefix, tail, counts]
+    return pa.RecordBatch.from_arrays(columns, ["grp", "lang", "prefix", "tails", "counts"])
+
+
+def _by_chunk(count: Callable[..., pa.RecordBatch], *how):
+    """Apply ``count`` to chunks of texts; its arrays are freed before the next chunk."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, CHUNK_BYTES):
-            here = slice(None)
-            for prefix, extended in zip(Suffixes(batch, length).prefixes(), [*full, None]):
-                prefix = prefix[here]
-                if extended is not None:
-                    inside = np.flatnonzero(is_in(prefix, extended))
-                    here = inside if isinstance(here, slice) else here[inside]
-            values, n = np.unique(prefix, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["prefix", "n"])
-
-    return rows
-
-
-def _suffix_rows(length: int, full: list[np.ndarray], groups: int):
-    """Distinct suffixes of each batch, with their group; its last digit is the number of words in the prefix."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, CHUNK_BYTES):
-            suffixes = Suffixes(batch, length)
-            at, n = suffixes.distinct()
-            group, open_ = np.zeros(len(at), np.int64), np.ones(len(at), bool)
-            for words, prefix in enumerate(suffixes.prefixes(at), 1):
-                group[open_] = (prefix[open_] % groups) * 10 + words
-                open_ &= is_in(prefix, full[words - 1]) if words <= len(full) else False
-            parts = [suffixes.vocabulary.take(pa.array(f[at] - 1, mask=f[at] == 0)) for f in suffixes.after]
-            phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-            columns = [pa.array(group), suffixes.langs.take(pa.array(suffixes.lang[at])), phrase, pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["grp", "lang", "phrase", "n"])
+            yield count(batch, *how)
+            pa.default_memory_pool().release_unused()
 
     return rows
 
@@ -138,10 +156,12 @@ def _subtree(length: int, least: int):
     """Nodes of one group's subtree with their leaf totals."""
 
     def nodes(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        split = pc.split_pattern(table.column("phrase").combine_chunks(), " ")
+        column = {name: table.column(name).combine_chunks() for name in table.column_names}
+        tails = pc.split_pattern(column["tails"], "\n")
+        row = pc.list_parent_indices(tails)
+        split = pc.split_pattern(pc.binary_join_element_wise(column["prefix"].take(row), tails.flatten(), ""), " ")
         words = split.flatten().dictionary_encode()
-        langs = table.column("lang").combine_chunks().dictionary_encode()
+        langs = column["lang"].take(row).dictionary_encode()
         bounds = split.offsets.to_numpy().astype(np.int64)
         sizes = np.diff(bounds)
         path = np.full((length + 1, len(sizes)), -1, np.int64)
@@ -149,8 +169,8 @@ def _subtree(length: int, least: int):
         for d in range(length):
             path[d + 1, sizes > d] = words.indices.to_numpy()[bounds[:-1][sizes > d] - bounds[0] + d]
         order = np.lexsort(path[::-1])
-        path, leaves = path[:, order], table.column("n").to_numpy()[order]
-        prefix = table.column("grp").to_numpy()[0] % 10
+        path, leaves = path[:, order], column["counts"].flatten().to_numpy()[order].astype(np.int64)
+        prefix = column["grp"][0].as_py() % 10
         new, out = np.zeros(len(order), bool), []
         new[0] = True
         for d in range(length + 1):
@@ -181,7 +201,7 @@ def phrase_counts(docs: DataFrame, length: int = 3, least: int = 10, group_suffi
     full: list[np.ndarray] = []
     total = 0
     while len(full) < length - 1:
-        counts = texts.mapInArrow(_prefix_rows(len(full) + 1, full), "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+        counts = texts.mapInArrow(_by_chunk(_prefix_counts, len(full) + 1, full), "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
         # At most one prefix for each ``group_suffixes`` words.
         large = F.collect_list(F.when(F.col("n") > group_suffixes, F.col("prefix")))
         words, found = counts.agg(F.sum("n"), large).first()
@@ -190,7 +210,8 @@ def phrase_counts(docs: DataFrame, length: int = 3, least: int = 10, group_suffi
             break
         full.append(np.sort(np.array(found, np.int64)))
     groups = 1 + 2 * total // group_suffixes
-    suffixes = texts.mapInArrow(_suffix_rows(length, full, groups), "grp long, lang string, phrase string, n long")
+    columns = "grp long, lang string, prefix string, tails string, counts array<int>"
+    suffixes = texts.mapInArrow(_by_chunk(_seen_subtrees, length, full, groups), columns)
     nodes = suffixes.groupBy("grp").applyInArrow(_subtree(length, least), "lang string, phrase string, words long, f long")
     counts = nodes.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
     return saved(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrase-counts")
