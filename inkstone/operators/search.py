@@ -49,6 +49,9 @@ class SearchIndex:
 
     ``tokenizer`` turns query text into terms exactly as the documents were tokenized;
     ``length_norm``, when set, maps a field length to the value scoring uses for it.
+
+    A written index also has ``snapshots``, the totals after each commit time, and ``replaced``, the
+    versions that a later commit replaced. Searches then read these instead of ``versions``.
     """
 
     postings: DataFrame
@@ -58,6 +61,8 @@ class SearchIndex:
     fields: DataFrame
     tokenizer: Callable[[Column | str], Column] = tokens
     length_norm: Callable[[Column], Column] | None = None
+    snapshots: DataFrame | None = None
+    replaced: DataFrame | None = None
 
 
 def index_from_feed(
@@ -131,25 +136,19 @@ def versions_valid(index: SearchIndex) -> DataFrame:
     return with_validity(v)
 
 
-def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool = True) -> DataFrame:
-    """Per request: the size and token totals of its snapshot and the commits it sees.
+def snapshot_changes(valid: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per index and commit time ``t``: how documents, tokens and commits change, and the last commit.
 
-    Columns: request_id, index_id, as_of, n_docs, title_tokens, body_tokens, n_commits,
-    last_commit_id, last_commit_at. A request for an unknown index gets zeros and a null
-    commit. Two requests with the same last commit see the same snapshot. Without
-    ``with_tokens`` the token totals are 0 and no document text is tokenized.
+    ``valid`` are versions with field lengths and validity; ``commits`` are published commits.
     """
-    vv = versions_valid(index)
-    if not with_tokens:
-        vv = vv.withColumn("title_dl", F.lit(0)).withColumn("body_dl", F.lit(0))
-    starts = vv.select(
+    starts = valid.select(
         "index_id",
         F.col("valid_from").alias("t"),
         F.lit(1).alias("d_docs"),
         F.col("title_dl").cast("long").alias("d_title"),
         F.col("body_dl").cast("long").alias("d_body"),
     )
-    ends = vv.where(F.col("valid_to").isNotNull()).select(
+    ends = valid.where(F.col("valid_to").isNotNull()).select(
         "index_id",
         F.col("valid_to").alias("t"),
         F.lit(-1).alias("d_docs"),
@@ -163,7 +162,7 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
         F.lit(0).cast("long").alias("d_commits"),
         F.lit(None).cast("struct<t:timestamp_ntz,c:bigint>").alias("last_commit"),
     )
-    commit_events = index.commits.groupBy("index_id", F.col("committed_at").alias("t")).agg(
+    commit_events = commits.groupBy("index_id", F.col("committed_at").alias("t")).agg(
         F.lit(0).cast("long").alias("d_docs"),
         F.lit(0).cast("long").alias("d_title"),
         F.lit(0).cast("long").alias("d_body"),
@@ -172,7 +171,7 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
             "last_commit"
         ),
     )
-    events = (
+    return (
         doc_events.unionByName(commit_events)
         .groupBy("index_id", "t")
         .agg(
@@ -182,23 +181,14 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
             F.sum("d_commits").alias("d_commits"),
             F.max("last_commit").alias("last_commit"),
         )
-        .select("*", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("request_id"))
-    )
-    reqs = requests.select(
-        "index_id",
-        F.coalesce("as_of", end_of_time()).alias("t"),
-        F.lit(0).cast("long").alias("d_docs"),
-        F.lit(0).cast("long").alias("d_title"),
-        F.lit(0).cast("long").alias("d_body"),
-        F.lit(0).cast("long").alias("d_commits"),
-        F.lit(None).cast("struct<t:timestamp_ntz,c:bigint>").alias("last_commit"),
-        F.lit(1).alias("kind"),
-        "request_id",
     )
-    scanned = running_aggregate(
-        events.unionByName(reqs),
+
+
+def _running_totals(events: DataFrame, order: list[str]) -> DataFrame:
+    return running_aggregate(
+        events,
         ["index_id"],
-        ["t", "kind", "request_id"],
+        order,
         {
             "n_docs": ("sum", F.col("d_docs")),
             "title_tokens": ("sum", F.col("d_title")),
@@ -207,6 +197,62 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
             "last": ("max", F.col("last_commit")),
         },
     )
+
+
+def snapshot_totals(valid: DataFrame, commits: DataFrame) -> DataFrame:
+    """Totals of each index after each of its commit times (columns of the ``snapshots`` table)."""
+    return _running_totals(snapshot_changes(valid, commits), ["t"]).select(
+        "index_id",
+        F.col("t").alias("committed_at"),
+        F.col("last.c").alias("last_commit_id"),
+        *[F.col(c).cast("long").alias(c) for c in ("n_commits", "n_docs", "title_tokens", "body_tokens")],
+    )
+
+
+def _request_events(requests: DataFrame) -> DataFrame:
+    """Requests as events at their ``as_of``, after the commits of that time."""
+    return requests.select("index_id", F.coalesce("as_of", end_of_time()).alias("t"), F.lit(1).alias("kind"), "request_id")
+
+
+def _stored_totals(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ``snapshots`` row that each request sees: the newest one up to its ``as_of``."""
+    values = ["committed_at", "last_commit_id", "n_commits", "n_docs", "title_tokens", "body_tokens"]
+    rows = snapshots.select(
+        "index_id", F.col("committed_at").alias("t"), F.lit(0).alias("kind"), F.struct(*values).alias("totals")
+    )
+    scanned = running_aggregate(
+        rows.unionByName(_request_events(requests), allowMissingColumns=True),
+        ["index_id"],
+        ["t", "kind", "request_id"],
+        {"last": ("max", F.col("totals"))},
+    )
+    return scanned.where(F.col("kind") == 1).select(
+        "request_id",
+        *[F.coalesce(F.col(f"last.{c}"), F.lit(0)).cast("long").alias(c) for c in values[3:]],
+        F.coalesce(F.col("last.n_commits"), F.lit(0)).cast("long").alias("n_commits"),
+        "last.last_commit_id",
+        F.col("last.committed_at").alias("last_commit_at"),
+    )
+
+
+def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool = True) -> DataFrame:
+    """Per request: the size and token totals of its snapshot and the commits it sees.
+
+    Columns: request_id, index_id, as_of, n_docs, title_tokens, body_tokens, n_commits,
+    last_commit_id, last_commit_at. A request for an unknown index gets zeros and a null
+    commit. Two requests with the same last commit see the same snapshot. Without
+    ``with_tokens`` the token totals may be 0 and no document text is tokenized.
+    """
+    keys = requests.select("request_id", "index_id", "as_of")
+    if index.snapshots is not None:
+        return keys.join(_stored_totals(requests, index.snapshots), "request_id")
+    vv = versions_valid(index)
+    if not with_tokens:
+        vv = vv.withColumn("title_dl", F.lit(0)).withColumn("body_dl", F.lit(0))
+    events = snapshot_changes(vv, index.commits).withColumn("kind", F.lit(0))
+    scanned = _running_totals(
+        events.unionByName(_request_events(requests), allowMissingColumns=True), ["t", "kind", "request_id"]
+    )
     stats = scanned.where(F.col("kind") == 1).select(
         "request_id",
         F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
@@ -216,7 +262,20 @@ def request_snapshots(requests: DataFrame, index: SearchIndex, with_tokens: bool
         F.col("last.c").alias("last_commit_id"),
         F.col("last.t").alias("last_commit_at"),
     )
-    return requests.select("request_id", "index_id", "as_of").join(stats, "request_id")
+    return keys.join(stats, "request_id")
+
+
+def in_snapshot(hits: DataFrame, index: SearchIndex) -> DataFrame:
+    """Rows of ``hits`` (a version key and ``as_of``) whose version is visible at ``as_of``.
+
+    A written index lists replaced versions, so no other version is read.
+    """
+    if index.replaced is not None:
+        since = index.commits.select("index_id", "commit_id", F.col("committed_at").alias("valid_from"))
+        rows = hits.join(since, ["index_id", "commit_id"]).join(index.replaced, VERSION_KEY, "left")
+    else:
+        rows = hits.join(versions_valid(index).select(*VERSION_KEY, "valid_from", "valid_to"), VERSION_KEY)
+    return rows.where(visible("as_of"))
 
 
 def commits_between(requests: DataFrame, commit_log: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -262,10 +321,8 @@ def matched_postings(requests: DataFrame, index: SearchIndex) -> DataFrame:
 
     Columns: request_id, index_id, doc_id, commit_id, field, term, tf, dl.
     """
-    terms = request_terms(requests, index.tokenizer)
-    vv = versions_valid(index).select(*VERSION_KEY, "valid_from", "valid_to")
-    hits = terms.join(index.postings, ["index_id", "term"])
-    return hits.join(vv, VERSION_KEY).where(visible("as_of")).select(
+    hits = request_terms(requests, index.tokenizer).join(index.postings, ["index_id", "term"])
+    return in_snapshot(hits, index).select(
         "request_id", "index_id", "doc_id", "commit_id", "field", "term", "tf", "dl"
     )
 
@@ -286,12 +343,8 @@ def contributions(terms: DataFrame, snap: DataFrame, index: SearchIndex) -> Data
     """BM25 contributions of the postings matched by ``terms`` (request_id, index_id, as_of,
     term), given each request's snapshot totals ``snap`` (request_id, n_docs, title_tokens,
     body_tokens)."""
-    vv = versions_valid(index).select(*VERSION_KEY, "valid_from", "valid_to")
-    m = (
-        terms.join(index.postings, ["index_id", "term"])
-        .join(vv, VERSION_KEY)
-        .where(visible("as_of"))
-        .select("request_id", "index_id", "doc_id", "commit_id", "field", "term", "tf", "dl")
+    m = in_snapshot(terms.join(index.postings, ["index_id", "term"]), index).select(
+        "request_id", "index_id", "doc_id", "commit_id", "field", "term", "tf", "dl"
     )
     df = m.groupBy("request_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
     term_stats = df.join(snap, "request_id")
@@ -514,7 +567,9 @@ __all__ = [
     "effective_top_k",
     "request_terms",
     "versions_valid",
+    "snapshot_totals",
     "request_snapshots",
+    "in_snapshot",
     "commits_between",
     "matched_postings",
     "score_breakdown",

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of sides that turn out
 # small, skew-join splitting, partition coalescing), UTC as the session zone and ANSI mode.
@@ -69,6 +69,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/inkstone/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, a new folder of the shared work folder, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm

@@ -95,9 +95,24 @@ COMMIT_MARKERS = _schema(("index_id", S), ("commit_id", L), ("committed_at", TS)
 BATCH = T.StructField("batch", S, True)
 BUCKET = T.StructField("bucket", T.IntegerType(), True)
 
+# Totals of each index after each commit time, and versions that a later commit replaced. Every build
+# run writes both anew for the indexes it adds to.
+SNAPSHOTS = _schema(
+    ("index_id", S),
+    ("committed_at", TS),
+    ("last_commit_id", L),
+    ("n_commits", L),
+    ("n_docs", L),
+    ("title_tokens", L),
+    ("body_tokens", L),
+)
+REPLACED = _schema(("index_id", S), ("commit_id", L), ("doc_id", L), ("valid_to", TS))
+
 INDEX_SCHEMAS: dict[str, T.StructType] = {
     "postings": POSTINGS,
     "field_totals": FIELD_TOTALS,
     "stored": STORED_FIELDS,
+    "snapshots": SNAPSHOTS,
+    "replaced": REPLACED,
     "commits": COMMIT_MARKERS,
 }

@@ -76,7 +76,7 @@ def test_reload_makes_commit_visible(spark):
 def test_query_words_are_ored_and_case_free(spark):
     feed, commits, fields = _one_document_store(spark)
     requests = spark.createDataFrame(
-        [(1, "ix", "WHALE sea sea", 5, None, T0), (2, "ix", "Gulf", 5, None, T0)], INPUT_SCHEMAS["search_requests"]
+        [(1, "ix", "WHALE sea sea", 5, None, T0), (2, "ix", "harbour", 5, None, T0)], INPUT_SCHEMAS["search_requests"]
     )
     index = search.index_from_feed(feed, commits, fields)
     m = {r.request_id: r for r in search.score_matches(requests, index).collect()}
