@@ -35,6 +35,9 @@ from inkstone.operators.versions import (
 )
 
 DEFAULT_TOP_K = 10
+# The largest bound that Spark applies to a rank before the shuffle.
+EARLY_CUT = 1000
+RANK_GROUPS = 64
 
 
 @dataclass
@@ -394,9 +397,16 @@ def top_hits(scored: DataFrame, requests: DataFrame, k_bound: int | None = None)
 
     ``k_bound`` is an upper bound of every request's top_k. Given as a literal it lets Spark
     cut each request to k rows inside every map task before the shuffle, so a request that
-    matches most of a corpus never brings all its matches to one task.
+    matches most of a corpus never brings all its matches to one task. Spark does so only for small
+    bounds; beyond them, documents are first ranked within groups, and only each group's best compete.
     """
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("doc_id"))
+    best_first = (F.desc("score"), F.asc("doc_id"))
+    w = Window.partitionBy("request_id").orderBy(*best_first)
+    if k_bound is not None and k_bound > EARLY_CUT:
+        group = F.pmod(F.xxhash64("doc_id"), F.lit(RANK_GROUPS))
+        inside = Window.partitionBy("request_id", "_group").orderBy(*best_first)
+        scored = scored.withColumn("_group", group).withColumn("_rank", F.row_number().over(inside))
+        scored = scored.where(F.col("_rank") <= k_bound).drop("_group", "_rank")
     k = requests.select("request_id", effective_top_k().alias("k"))
     ranked = scored.withColumn("rank", F.row_number().over(w))
     if k_bound is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from inkstone.functions.scan import running_aggregate
 from inkstone.functions.text import has_word, token_count
 from inkstone.operators import indexing
+from inkstone.operators.intervals import overlap_counts
 from inkstone.operators.versions import (
     distinct_commits,
     distinct_feed,
@@ -24,6 +25,7 @@ from inkstone.operators.versions import (
     with_validity,
 )
 from inkstone.plans.common import load
+from inkstone.session import new_run_folder, written
 from inkstone.sources.tables import check_schema
 from inkstone.plans.duck import VERSIONS_CTE, tok
 from inkstone.plans.duck import has_word as duck_has_word
@@ -260,6 +262,31 @@ def commit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def find_overlapping_writers(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that were open while another writer had a commit open on the same index.
+
+    A commit is open from its first added document until it is published. An unknown writer counts
+    as different from every other. Overlaps are counted for all commits of an index and for those of
+    the same writer; the difference are the clashes.
+    """
+    feed, log = load(spark, root, "doc_feed", "commit_log")
+    key = ["index_id", "commit_id"]
+    started = feed.groupBy(*key).agg(F.min("added_at").alias("started_at"))
+    log = log.groupBy(*key).agg(F.min("committed_at").alias("committed_at"), F.max("writer_id").alias("writer_id"))
+    # Written once, as it is read for both counts and for the result.
+    commits = written(
+        log.join(started, key).where("started_at < committed_at"), new_run_folder(spark, "open_commits")
+    )
+    span = ("started_at", "committed_at")
+    total = overlap_counts(commits, ["index_id"], key, *span)
+    known = commits.where(F.col("writer_id").isNotNull())
+    own = overlap_counts(known, ["index_id", "writer_id"], key, *span).withColumnRenamed("n_overlaps", "n_own")
+    clashes = F.col("n_overlaps") - F.coalesce("n_own", F.lit(0))
+    rows = commits.join(total, key).join(own, key, "left").withColumn("n_clashes", clashes)
+    return rows.where("n_clashes > 0").select(*key, "writer_id", *span, "n_clashes")
+
+
+
 def late_document_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """How late feed rows arrive against the newest event time seen before them."""
     feed = load(spark, root, "doc_feed", with_order=True)
@@ -539,3 +566,18 @@ SELECT index_id, doc_id, commit_id,
   END AS reason
 FROM g
 """
+
+FIND_OVERLAPPING_WRITERS_SQL = """
+WITH c AS (
+  SELECT l.index_id, l.commit_id, l.writer_id, f.started_at, l.committed_at
+  FROM (SELECT index_id, commit_id, min(committed_at) AS committed_at, max(writer_id) AS writer_id
+        FROM commit_log GROUP BY ALL) l
+  JOIN (SELECT index_id, commit_id, min(added_at) AS started_at FROM doc_feed GROUP BY ALL) f
+  USING (index_id, commit_id) WHERE f.started_at < l.committed_at
+)
+SELECT a.index_id, a.commit_id, a.writer_id, a.started_at, a.committed_at, count(*) AS n_clashes
+FROM c a JOIN c b ON a.index_id = b.index_id AND a.commit_id <> b.commit_id
+  AND a.started_at < b.committed_at AND b.started_at < a.committed_at
+  AND (a.writer_id IS NULL OR b.writer_id IS NULL OR a.writer_id <> b.writer_id)
+GROUP BY ALL
+"""

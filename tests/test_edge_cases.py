@@ -117,7 +117,8 @@ def test_both_conflict_kinds_and_unknown_delete_ids(spark):
         INPUT_SCHEMAS["blob_chunks"],
     )
     listing = spark.createDataFrame([("idx-ix/b", 1, T0, None)], INPUT_SCHEMAS["object_listing"])
-    got = sorted((r.write_id, r.reason) for r in blobs.conflicts(chunks, listing).collect())
+    writes = chunks.select("write_id", "index_id", "path").distinct()
+    got = sorted((r.write_id, r.reason) for r in blobs.conflicts(writes, listing).collect())
     assert got == [(1, "repeated_in_batch"), (2, "repeated_in_batch"), (3, "already_exists")]
     table = spark.createDataFrame([("a",), ("b",), (None,)], "index_id string")
     ids = spark.createDataFrame([("zzz",)], "index_id string")

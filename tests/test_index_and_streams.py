@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import dataclasses
 import re
 import uuid
 
@@ -67,6 +68,26 @@ def test_search_over_written_index_equals_search_from_feed(spark, root):
     assert _rows(written) == _rows(search_jobs.batch_search(spark, root))
 
 
+def test_totals_stay_right_when_older_commits_come_later(spark, root):
+    target = _fresh(spark)
+    commits = distinct_commits(load(spark, root, "commit_log"))
+    cut = commits.agg(F.percentile_approx("committed_at", 0.5)).first()[0]
+    index_store.build(spark, root, target, only=commits.where(F.col("committed_at") >= F.lit(cut)))
+    index_store.build(spark, root, target)
+    requests, fields = load(spark, root, "search_requests", "index_fields")
+    index = index_store.read_index(spark, target, fields)
+    # Searches need no row for each version.
+    lean = dataclasses.replace(index, versions=index.versions.limit(0))
+    assert _rows(search.batch_search(requests, lean)) == _rows(search_jobs.batch_search(spark, root))
+
+
+def test_many_wanted_hits_are_ranked_in_groups(spark):
+    scored = spark.range(5000).select(F.lit(1).alias("request_id"), F.col("id").alias("doc_id"), (F.col("id") * 7 % 97).alias("score"))
+    requests = spark.createDataFrame([(1, 3000)], "request_id long, top_k int")
+    got = [r.doc_id for r in search.top_hits(scored, requests, 3000).orderBy("rank").collect()]
+    assert got == sorted(range(5000), key=lambda i: (-(i * 7 % 97), i))[:3000]
+
+
 @pytest.mark.parametrize(
     "stream_name,batch",
     [

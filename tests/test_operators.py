@@ -121,7 +121,7 @@ def test_blob_assembly_round_trip_and_defects(spark):
 
 
 def test_range_reads_status_and_bytes(spark):
-    blobs_df = spark.createDataFrame([("ix", "f", bytearray(b"0123456789"), 10)], "index_id string, path string, content binary, length long")
+    chunks = _chunks(spark, [(1, "f", 0, b"0123"), (1, "f", 1, b"45"), (1, "f", 1, b"45"), (1, "f", 2, b""), (1, "f", 3, b"6789")])
     reqs = spark.createDataFrame(
         [
             (1, "ix", "f", 2, 5, T0),
@@ -134,7 +134,7 @@ def test_range_reads_status_and_bytes(spark):
         ],
         INPUT_SCHEMAS["range_reads"],
     )
-    got = {r.read_id: (r.status, None if r.bytes is None else bytes(r.bytes)) for r in blobs.read_ranges(reqs, blobs_df).collect()}
+    got = {r.read_id: (r.status, None if r.bytes is None else bytes(r.bytes)) for r in blobs.read_ranges(reqs, blobs.complete_files(chunks), chunks).collect()}
     assert got == {
         1: ("ok", b"234"),
         2: ("ok", b""),
