@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkstone.functions.text import tokens
-from inkstone.operators.versions import VERSION_KEY, distinct_fields, field_flags, join_on_index
+from inkstone.operators.versions import VERSION_KEY, distinct_commits, distinct_fields, field_flags, join_on_index
 
 TEXT_FIELDS = ("title", "body")
 
@@ -63,6 +63,32 @@ def postings(
     return postings_from_tokens(tokenized_fields(versions, index_fields, tokenizer), terms)
 
 
+def feed_postings(
+    doc_feed: DataFrame, commit_log: DataFrame, index_fields: DataFrame, terms: DataFrame, tokenizer=tokens
+) -> DataFrame:
+    """:func:`postings` of ``terms`` in published versions, straight from the feed.
+
+    Words are counted where the feed is read, so no text is shuffled: repeated rows, unpublished commits
+    and fields that are not indexed fall away among the counted words.
+    """
+    texts = F.array(
+        *[F.struct(F.lit(f).alias("field"), tokenizer(f).alias("tokens")) for f in TEXT_FIELDS]
+    )
+    # The row number keeps the words of repeated rows apart.
+    rows = doc_feed.select(*VERSION_KEY, F.monotonically_increasing_id().alias("_row"), F.inline(texts))
+    words = rows.select(*VERSION_KEY, "_row", "field", F.size("tokens").cast("int").alias("dl"), F.explode("tokens").alias("term"))
+    counted = words.groupBy(*VERSION_KEY, "_row", "field", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
+    # As in ``postings``, a small table of terms is met before the count.
+    counted = counted.join(terms.select("index_id", "term"), ["index_id", "term"], "left_semi")
+    fields = distinct_fields(index_fields).where("indexed").select("index_id", F.col("field_name").alias("field"))
+    return (
+        counted.dropDuplicates([*VERSION_KEY, "field", "term"])
+        .join(distinct_commits(commit_log), ["index_id", "commit_id"], "left_semi")
+        .join(fields, ["index_id", "field"], "left_semi")
+        .select(*VERSION_KEY, "field", "term", "tf", "dl")
+    )
+
+
 def postings_from_tokens(tok: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Postings of already tokenized fields (see :func:`tokenized_fields`)."""
     exploded = tok.select(*VERSION_KEY, "field", "dl", F.explode("tokens").alias("term"))

@@ -91,7 +91,11 @@ def index_from_feed(
         *VERSION_KEY, length("title").alias("title_dl"), length("body").alias("body_dl")
     )
     return SearchIndex(
-        postings=indexing.postings(versions, index_fields, terms, tokenizer),
+        postings=(
+            indexing.postings(versions, index_fields, None, tokenizer)
+            if terms is None
+            else indexing.feed_postings(doc_feed, commit_log, index_fields, terms, tokenizer)
+        ),
         versions=published_versions(lengths, commit_log).select(*VERSION_KEY, "title_dl", "body_dl"),
         commits=distinct_commits(commit_log),
         stored=indexing.stored_fields(versions, index_fields),
