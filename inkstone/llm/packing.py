@@ -125,7 +125,7 @@ def split_words(text: str) -> list[str]:
 
 
 class WordIds:
-    """Token ids of words. It is broadcast, so one copy serves all tasks of a Python worker.
+    """Token ids of words.
 
     Capitals, and marks after a letter or digit, do not change the ids of the rest of a word. Only
     special tokens, such as ``<|endoftext|>``, must be written exactly.
@@ -136,9 +136,6 @@ class WordIds:
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
-    def __getstate__(self) -> dict:
-        return {"tokenizer": self.tokenizer, "encoder": None, "words": {}, "stems": {}}
-
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
         stem = word.rstrip(".,;:!?")
@@ -180,13 +177,18 @@ class WordIds:
         return self.words
 
 
-def _piece_rows(ids_of_words, capacity: int):
-    """Tokenize and cut each text; words are looked up, and only new ones tokenized."""
+def _piece_rows(shared, capacity: int):
+    """Tokenize and cut each text; words are looked up, and only new ones tokenized.
+
+    ``shared`` is a broadcast dictionary, so the words in it serve all tasks of a Python worker.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "ids" not in shared.value:
+            shared.value["ids"] = WordIds(shared.value["tokenizer"])
         for batch in chunks(batches):
             texts = [split_words(t) for t in batch.column("text").to_pylist()]
-            known = ids_of_words.value.learn(texts)
+            known = shared.value["ids"].learn(texts)
             out = []
             for i, words in enumerate(texts):
                 ids = b"".join([known[w] for w in words]) + np.array([END_ID], "<u4").tobytes()
@@ -208,9 +210,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     capitals, and must split letters from marks. Its special tokens must have the form ``<|name|>``.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        words = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
     columns = "doc_id long, text_hash long, piece int, start long, length long, ids_crc32 long, ids binary"
-    return keyed(docs).mapInArrow(_piece_rows(words, capacity), columns)
+    return keyed(docs).mapInArrow(_piece_rows(shared, capacity), columns)
 
 
 def _place_rows(plan: Plan):
