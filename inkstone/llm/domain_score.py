@@ -3,7 +3,8 @@
 Two n-gram models of the same order are counted in one pass: a target model of trusted documents,
 and a background model of the whole corpus. They share one vocabulary, all n-grams of the corpus. A
 document's score is how many bits per byte the target model needs more than the background model.
-Low scores are text that is typical of the target.
+Low scores are text that is typical of the target. The target model judges each document by the
+trusted ones in the other half of the corpus, so being labelled as good does not lower a score.
 """
 
 from __future__ import annotations
@@ -11,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import good_ids
-from inkstone.llm.sharded_ngrams import losses
+from inkstone.llm.ngram_model import good_ids, losses
 from inkstone.llm.tables import documents
 from inkstone.sources.tables import table_path
 
 
 def score_domain(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score each document against all trusted ones and the whole corpus.
+    """Score each document against trusted ones and the whole corpus.
 
     Returns one row per document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``,
     ``target_bits`` and ``background_bits`` per byte, ``score``. Null and empty texts have scores of
     0. Without labels, the target model knows nothing and all scores are high.
     """
-    rows = docs.select("doc_id", "lang", "text").join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left")
-    bits = losses(rows, target=F.col("trusted_id").isNotNull(), background=F.lit(True))
+    trusted = good_ids(labels).select(F.col("trusted_id").alias("doc_id"), F.lit(True).alias("target"))
+    bits = losses(docs, trusted, whole=("background",))
     length = F.greatest("n_bytes", F.lit(1))
     return bits.select(
         "doc_id", "text_hash", "lang", "n_bytes", (F.col("target") / length).alias("target_bits"),

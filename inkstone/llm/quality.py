@@ -16,41 +16,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.ngram_model import bounded_sample, good_ids, gram_counts, losses, trained
+from inkstone.llm.ngram_model import good_ids, losses
 from inkstone.llm.tables import documents, drop_rows, saved
 from inkstone.sources.tables import table_path
 
-TRAINING_DOCUMENTS = 20_000
-MODEL_GRAMS = 2_000_000
 PRIOR_BYTES = 1000
 GOOD_SHARE = 0.9975
 
 
-def _half_bits(docs: DataFrame, teachers: DataFrame, half: int) -> DataFrame:
-    """Bits for the documents of one half, by models of the ``teachers`` in the other half."""
-    in_half = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2)) == half
-    lessons = docs.where(~in_half).select("doc_id", "text").join(teachers, F.col("doc_id") == F.col("teacher_id"))
-    counts = saved(gram_counts(lessons, F.col("good")), "quality-ngrams")
-    good, both = (trained(counts, column, MODEL_GRAMS) for column in ("n_trusted", "n"))
-    return losses(docs.where(in_half), bits=good, both_bits=both)
-
-
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS, good_share: float = GOOD_SHARE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, good_share: float = GOOD_SHARE) -> DataFrame:
     """Perplexity per byte of each document, and whether it is good enough for its language.
 
-    Models learn from at most ``training_documents`` labelled documents, and thresholds come from all
-    good ones. Returns one row per document row: ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``,
-    ``perplexity`` and its ``threshold``, ``likeness`` to toxic documents (bits per byte) and its
-    ``likeness_threshold``, ``kept``. Null and empty texts have the average perplexity and are kept. A
+    Models and thresholds come from all labelled documents. Returns one row per document row:
+    ``doc_id``, ``text_hash``, ``lang``, ``n_bytes``, ``perplexity`` and its ``threshold``, ``likeness``
+    to toxic documents (bits per byte) and its ``likeness_threshold``, ``kept``. Null and empty texts have the average perplexity and are kept. A
     null language is a language of its own. A language without labelled documents takes the thresholds
     of all; without any labels all documents are kept.
     """
     good, toxic = F.expr("quality = 1 and coalesce(toxic, 0) = 0"), F.col("toxic") == 1
-    teachers = labels.where(F.col("doc_id").isNotNull() & (good | toxic)).groupBy(F.col("doc_id").cast("long").alias("teacher_id"))
-    teachers = bounded_sample(teachers.agg(F.bool_and(F.coalesce(good, F.lit(False))).alias("good")), training_documents)
-    bits = _half_bits(docs, teachers, 0).unionByName(_half_bits(docs, teachers, 1))
+    teachers = labels.where(F.col("doc_id").isNotNull() & (good | toxic)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    lessons = teachers.agg(F.bool_and(F.coalesce(good, F.lit(False))).alias("bits"), F.lit(True).alias("both_bits"))
+    bits = losses(docs, lessons)
     scores = saved(bits.withColumn("saved_bits", F.col("bits") - F.col("both_bits")), "quality-bits")
 
     good = scores.join(good_ids(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")

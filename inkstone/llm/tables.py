@@ -6,6 +6,8 @@ repeated ids never mix two different texts. Rows that repeat both are treated al
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,19 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, column: str, job: str) -> DataFrame:
+    """Like ``saved``, laid out so that grouping by ``column`` needs no shuffle.
+
+    There are as many buckets as the session has shuffle partitions. The table is known to the session
+    by a name of its own, as bucketing needs one.
+    """
+    spark = df.sparkSession
+    name, path = f"{job}_{uuid.uuid4().hex}".replace("-", "_"), new_run_folder(spark, job)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").option("path", path).option("compression", "zstd").bucketBy(buckets, column).saveAsTable(name)
+    return spark.table(name)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``text`` (null becomes empty); other columns are left out."""
     text = F.coalesce(F.col("text"), F.lit(""))
