@@ -6,9 +6,10 @@ ones: as many as it takes for two similar documents to meet in a list. A text wh
 are mostly its own is in no list at all, and a passage found everywhere brings nobody together.
 
 A list never becomes pairs. Its most typical member is its hub, and all members of lists with the
-same hub form a family. Families are cut into blocks, and each two blocks are searched for links:
-the sketch of the union estimates the similarity, and the full sets confirm it. A search follows
-links from member to member, so it reports a chain that connects them, not each pair.
+same hub form a family. Families are cut into blocks, and each block is searched for links, starting
+at the hub: the sketch of the union estimates the similarity, and the full sets confirm it. A search
+follows links from member to member, so it reports a chain that connects them, not each pair. Members
+that no chain connects with the hub, usually few, are then searched for in all other blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from inkstone.llm.tables import documents, join_rows, keep_rows, keyed, saved
 from inkstone.llm.word_arrays import Words, chunks, lists, mixed, range_hashes, words_of
 
 RETAINED = 32
+# A block holds about as many members, and shingles of them, at most.
 BLOCK_MEMBERS = 1000
+BLOCK_SHINGLES = 4_000_000
 # A link is missed if its sketches agree less than this many standard deviations below the mean.
 DEVIATIONS = 6
 
@@ -65,33 +68,48 @@ def _sketch_rows(size: int):
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
-    """Which distinct sets may be similar: rows of ``hub`` and member ``node``."""
-    values = sets.select("node", F.least("n_shingles", F.lit(RETAINED)).alias("size"), F.explode("sketch").alias("value"))
+    """Which distinct sets may be similar: rows of ``hub``, member ``node`` and its ``n_shingles``."""
+    values = sets.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = saved(values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "near-values")
-    least = F.get(F.array(*[F.lit(least_shared(k, percent)) for k in range(1, RETAINED + 1)]), F.col("size").cast("int") - 1)
+    least = F.get(F.array(*[F.lit(least_shared(k, percent)) for k in range(1, RETAINED + 1)]), F.least("n_shingles", F.lit(RETAINED)).cast("int") - 1)
     nodes = (
         values.join(shared, "value")
-        .groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"), F.sum("n").alias("weight"))
+        .groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"), F.sum("n").alias("weight"))
         .withColumn("listed", F.size("values") - least + 1).where("listed > 0")
     )
-    listed = saved(nodes.select("node", "weight", F.explode(F.slice("values", F.lit(1), F.col("listed"))).alias("v")).select("node", "weight", "v.value"), "near-lists")
+    listed = nodes.select("node", "n_shingles", "weight", F.explode(F.slice("values", F.lit(1), F.col("listed"))).alias("v"))
+    listed = saved(listed.select("node", "n_shingles", "weight", "v.value"), "near-lists")
     hubs = listed.groupBy("value").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"), F.count("*").alias("n"))
     hubs = saved(hubs.where("n > 1").select("value", "hub"), "near-hubs")
-    return saved(listed.join(hubs, "value").select("hub", "node").distinct(), "near-families")
+    return saved(listed.join(hubs, "value").select("hub", "node", "n_shingles").distinct(), "near-families")
 
 
-def block_pairs(members: DataFrame) -> DataFrame:
-    """Put each member into all pairs of blocks of its family that it must be compared in."""
-    sizes = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = saved(sizes.select("hub", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")), "near-sizes")
-    placed = members.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    others = F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")
-    pair = F.struct("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return placed.withColumn("other", F.explode(others)).select("node", pair.alias("pair"))
+def in_blocks(members: DataFrame, block: str, blocks: str) -> DataFrame:
+    """Deal the members of each hub into blocks; ``blocks`` is their number."""
+    size = F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = saved(members.groupBy("hub").agg(F.ceil(size).cast("int").alias(blocks)), "near-sizes")
+    return members.join(sizes, "hub").withColumn(block, F.pmod(F.xxhash64("node", F.lit(block)), F.col(blocks)).cast("int"))
+
+
+def searches(members: DataFrame, guests: DataFrame | None = None) -> DataFrame:
+    """In which searches each ``node`` takes part: one search for each block, or for each block and block of guests.
+
+    The hub takes part in all of its family, so that a search connects most members at once.
+    """
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.when(F.col("node") == F.col("hub"), every).otherwise(F.array("block"))
+    if guests is None:
+        rows = members.select("hub", "node", F.lit(-1).alias("i"), F.explode(own).alias("j"))
+    else:
+        parts = saved(guests.select("hub", "parts").distinct(), "near-parts")
+        hosts = members.join(parts, "hub").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        rows = hosts.select("hub", "node", "i", F.explode(own).alias("j"))
+        rows = rows.union(guests.select("hub", "node", F.col("part").alias("i"), F.explode(every).alias("j"))).distinct()
+    return rows.groupBy("node").agg(F.collect_list(F.struct("hub", "i", "j")).alias("pairs"))
 
 
 def _member_rows(size: int):
-    """The full shingle set of each text, once for each block pair."""
+    """The full shingle set of each text, once for each search."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -99,8 +117,12 @@ def _member_rows(size: int):
             pairs = batch.column("pairs")
             own = np.repeat(np.arange(len(sets)), np.diff(pairs.offsets.to_numpy()))
             flat = pairs.flatten()
-            for at in range(0, len(own), 2000):
-                part = own[at : at + 2000]
+            # Rows leave in batches of bounded size.
+            filled = np.cumsum([len(sets[i]) for i in own]) // BLOCK_SHINGLES
+            cuts = np.flatnonzero((np.diff(filled) > 0) | (np.arange(1, len(own)) % 2000 == 0)) + 1
+            cuts = cuts.tolist()
+            for at, end in zip([0, *cuts], [*cuts, len(own)]):
+                part = own[at:end]
                 some = [sets[i] for i in part]
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in some])])
                 fields = flat.slice(at, len(part)).flatten()
@@ -121,8 +143,8 @@ def union_estimates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (common & within[:, 1:]).sum(axis=1) / np.maximum(1, np.where(within & real, rank, 0).max(axis=1))
 
 
-def links_among(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all members that any chain of links connects."""
+def links_among(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all members (two or more) that any chain connects, and the members apart from the first."""
     sketches = np.full((len(sets), RETAINED), 2**64 - 1, np.uint64)
     for i, s in enumerate(sets):
         sketches[i, : min(RETAINED, len(s))] = s[:RETAINED]
@@ -130,7 +152,7 @@ def links_among(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     sizes = np.array([len(s) for s in sets])
     kept = np.minimum(sizes, RETAINED)
     floor = share - DEVIATIONS * np.sqrt(share * (1 - share) / kept)
-    rest, found = np.arange(len(sets)), []
+    rest, found, apart = np.arange(len(sets)), [], None
     while len(rest) > 1:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
@@ -146,11 +168,12 @@ def links_among(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
             found += [(int(nodes[one]), int(nodes[i])) for i in linked]
             queue += list(linked)
             rest = rest[~np.isin(rest, linked)]
-    return found
+        apart = rest if apart is None else apart
+    return found, nodes[apart]
 
 
 def _link_rows(percent: int):
-    """Search each block pair; its rows follow one another."""
+    """Make each search; its rows follow one another. A row without ``v`` tells that ``u`` is apart from the hub."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, nodes, sets = None, [], []
@@ -158,8 +181,10 @@ def _link_rows(percent: int):
         def links() -> pa.RecordBatch:
             # The hub comes first: most members are linked with it.
             order = sorted(range(len(nodes)), key=lambda i: (nodes[i] != pair[0], nodes[i]))
-            found = links_among(np.array(nodes)[order], [sets[i] for i in order], percent)
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["u", "v"])
+            found, apart = links_among(np.array(nodes)[order], [sets[i] for i in order], percent)
+            found += [(int(node), None) for node in apart]
+            columns = [[pair[0]] * len(found), *([x[k] for x in found] for k in (0, 1))]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hub", "u", "v"])
 
         for batch in batches:
             keys = zip(*(batch.column(c).to_pylist() for c in ("hub", "i", "j", "node")))
@@ -178,6 +203,13 @@ def _link_rows(percent: int):
     return rows
 
 
+def found_links(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Make the searches in ``pairs`` of each ``node`` and its ``text``."""
+    sets = members.mapInArrow(_member_rows(shingle_words), "hub long, i int, j int, node long, shingles array<long>")
+    grouped = sets.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "node")
+    return saved(grouped.mapInArrow(_link_rows(percent), "hub long, u long, v long"), "near-found")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked ``node`` can reach, as ``root``."""
     both = saved(links.union(links.select("v", "u")).toDF("node", "other").distinct(), "near-links")
@@ -209,13 +241,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     sets = rows.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "text_hash", "sketch")).alias("first"))
     sets = saved(sets.select(F.monotonically_increasing_id().alias("node"), *same, "first.*"), "near-sets")
 
-    pairs = block_pairs(families(sets, percent)).groupBy("node").agg(F.collect_list("pair").alias("pairs"))
-    wanted = saved(sets.select("node", "doc_id", "text_hash").join(pairs, "node"), "near-wanted")
+    families_of = in_blocks(families(sets, percent), "block", "blocks")
+    large = families_of.where("blocks > 1")
+    wanted = sets.select("node", "doc_id", "text_hash").join(searches(families_of), "node")
     # The same join at every size: the list of wanted texts grows with the corpus.
-    members = join_rows(texts, wanted.hint("merge"), "inner")
-    members = members.mapInArrow(_member_rows(shingle_words), "hub long, i int, j int, node long, shingles array<long>")
-    grouped = members.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "node")
-    roots = components(grouped.mapInArrow(_link_rows(percent), "u long, v long"))
+    members = join_rows(texts, saved(wanted, "near-wanted").hint("merge"), "inner")
+    members = saved(members.select("node", "text", "pairs"), "near-texts")
+    near_hub = found_links(members, shingle_words, percent)
+
+    apart = near_hub.where("v is null").select("hub", F.col("u").alias("node"))
+    guests = saved(in_blocks(large.join(apart, ["hub", "node"]), "part", "parts"), "near-guests")
+    again = members.drop("pairs").join(searches(large, guests), "node")
+    links = near_hub.union(found_links(again, shingle_words, percent)).where("v is not null")
+    roots = components(links.select("u", "v"))
 
     rooted = sets.join(roots, "node", "left").select(*same, "doc_id", F.coalesce("root", "node").alias("root"))
     lowest = saved(rooted.groupBy("root").agg(F.min(F.struct("doc_id")).alias("lowest")), "near-lowest")
