@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck_for
 from pyspark.sql import functions as F
 
-from inkstone.operators import search
+from inkstone.operators import scoring, search
 from inkstone.plans import search_jobs
 from inkstone.sources.schemas import INPUT_SCHEMAS
 
@@ -165,3 +165,35 @@ def test_requests_asking_the_same_words_share_one_answer(spark):
     assert set(got) == {1, 2}
     assert sorted(got[2])[:1] == sorted(got[1])
     assert len(got[2]) == 3
+
+
+def test_matches_are_scored_in_groups_and_never_shuffled(spark, monkeypatch):
+    fields = spark.createDataFrame([("ix", "title", 0, True, True), ("ix", "body", 1, True, False)], INPUT_SCHEMAS["index_fields"])
+    feed = spark.createDataFrame(
+        [("ix", d, d % 3, "sea " * (d % 4), "whale " * (d % 5) + "sea boat", T0) for d in range(60)],
+        INPUT_SCHEMAS["doc_feed"],
+    )
+    commits = spark.createDataFrame([("ix", c, T0 + dt.timedelta(days=c), None) for c in range(3)], INPUT_SCHEMAS["commit_log"])
+    requests = spark.createDataFrame(
+        [(r, "ix", ("sea", "whale boat", "sea whale")[r % 3], r + 1, None if r % 2 else T0 + dt.timedelta(days=r % 3), T0) for r in range(9)],
+        INPUT_SCHEMAS["search_requests"],
+    )
+    index = search.index_from_feed(feed, commits, fields)
+
+    def answers():
+        scored = search.all_matches(requests, index)
+        top = search.ranked_hits(requests, index).select("request_id", "rank", "doc_id", "score")
+        return scored, sorted(map(tuple, scored.select("request_id", "doc_id", "score").collect())), sorted(map(tuple, top.collect()))
+
+    scored, matches, hits = answers()
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapGroups")]
+    best = []
+    for r in requests.collect():
+        of = sorted((-s, d) for q, d, s in matches if q == r.request_id)
+        best += [(r.request_id, i + 1, d, -s) for i, (s, d) in enumerate(of[: r.top_k])]
+    assert hits == sorted(best) and len(hits) == 45
+    # Many small groups and blocks give the same answers.
+    monkeypatch.setattr(scoring, "GROUP_WORDS", 20)
+    monkeypatch.setattr(scoring, "BLOCK", 30)
+    assert answers()[1:] == (matches, hits)
