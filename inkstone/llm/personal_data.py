@@ -40,7 +40,6 @@ HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9]", "phone": "\\+[0-9
 CONTACT_WORDS = r"\b(e?mail|contact|write|call|ring|reach|(tele|cell)?phone|tel|mobile|fax|card|visa|account)\b"
 DATE = r"^([0-9]{4}[. -][0-9]{2}[. -][0-9]{2}|[0-9]{2}[. -][0-9]{2}[. -][0-9]{4})$"
 FEATURES = ["length", "digits", "letters", "marks", "dots", "groups", "first", "dated", "has_at", "luhn", "named", "joined"]
-TRAINING_SPANS = 10_000  # of each class
 PRECISION = 0.98
 
 
@@ -111,8 +110,8 @@ def with_features(spans: DataFrame) -> DataFrame:
     return with_numerals(spans).withColumns({name: value.cast("double") for name, value in features.items()})
 
 
-def training_spans(spans: DataFrame, limit: int = TRAINING_SPANS) -> DataFrame:
-    """Loosely written personal data (``label`` 1) and ordinary numbers (0), at most ``limit`` of each."""
+def training_spans(spans: DataFrame) -> DataFrame:
+    """All loosely written personal data (``label`` 1) and ordinary numbers (0)."""
     loosely = (
         F.when(F.col("kind") == "email", F.regexp_replace("hit", "@", " (at) "))
         .when(F.col("kind") == "phone", F.expr("substring(hit, 2)"))
@@ -121,26 +120,31 @@ def training_spans(spans: DataFrame, limit: int = TRAINING_SPANS) -> DataFrame:
     personal = spans.where("sure and kind != 'ip'").withColumn("hit", loosely)
     unnamed = ~F.lower("before").rlike(CONTACT_WORDS) | F.col("hit").rlike(DATE)
     ordinary = spans.where(F.col("apart") & (F.col("kind") == "number") & unnamed)
-    some = lambda rows, label: rows.orderBy(F.xxhash64("text_hash", "start", "kind"), "row").limit(limit).withColumn("label", F.lit(label))
-    return some(personal, 1.0).unionByName(some(ordinary, 0.0))
+    return personal.withColumn("label", F.lit(1.0)).unionByName(ordinary.withColumn("label", F.lit(0.0)))
+
+
+def lessons(spans: DataFrame) -> DataFrame:
+    """What the trees learn from: each distinct description of the training spans once, with the number of
+    spans that it stands for as ``weight``. Equal texts are in the same ``fold``."""
+    fold = F.pmod(F.xxhash64("text_hash"), F.lit(5)).alias("fold")
+    return with_features(training_spans(spans)).groupBy(fold, "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
 
 
 def accepted(spans: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Loose spans that the trees take for personal data."""
     loose = spans.where("apart")
-    # Equal texts are on the same side.
-    fold = F.pmod(F.xxhash64("text_hash"), F.lit(5))
-    sample = saved(with_features(training_spans(spans)).withColumn("fold", fold), "personal-sample")
-    if sample.where("fold > 0").select("label").distinct().count() < 2:
+    known = saved(lessons(spans), "personal-lessons")
+    if known.where("fold > 0").select("label").distinct().count() < 2:
         return loose.limit(0)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, featuresCol="features", labelCol="label")
-    model = trees.fit(vectors.transform(sample.where("fold > 0")))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, featuresCol="features", labelCol="label", weightCol="weight")
+    model = trees.fit(vectors.transform(known.where("fold > 0")))
 
     def scored(rows: DataFrame) -> DataFrame:
         return model.transform(vectors.transform(rows)).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
 
-    steps = scored(sample.where("fold = 0")).groupBy("chance").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+    counts = F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")
+    steps = scored(known.where("fold = 0")).groupBy("chance").agg(*counts).collect()
     right = n = 0
     threshold = None
     for step in sorted(steps, key=lambda s: -s["chance"]):
