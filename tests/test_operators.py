@@ -3,13 +3,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from inkstone.functions.keys import split_key
 from inkstone.functions.scan import running_aggregate
-from inkstone.functions.text import tokens
-from inkstone.operators import blobs, keyed, storage
+from inkstone.functions.text import tokens, word_counts
+from inkstone.operators import blobs, indexing, keyed, storage
 from inkstone.sources.schemas import INPUT_SCHEMAS
 
 T0 = dt.datetime(2026, 3, 1)
@@ -36,6 +37,18 @@ def test_tokens_lower_case_and_split_on_anything_but_letters_and_digits(spark):
     assert upper[:4] == got[:4]
 
 
+def test_words_are_counted_without_a_shuffle(spark):
+    lists = [["b", "a", "b", "é", "B"], ["x"], [], ["a"] * 300 + ["b", "a"], None]
+    rows = [("i", 1, n, "body", words, len(words or [])) for n, words in enumerate(lists)]
+    schema = "index_id string, commit_id long, doc_id long, field string, tokens array<string>, dl int"
+    tok = spark.createDataFrame(rows, schema)
+    got = [{c.term: c.tf for c in r[0] or []} for r in tok.orderBy("doc_id").select(word_counts("tokens")).collect()]
+    assert got == [Counter(words or []) for words in lists]
+    found = indexing.postings_from_tokens(tok)
+    assert {(r.doc_id, r.term): r.tf for r in found.collect()} == {(n, t): c for n, x in enumerate(got) for t, c in x.items()}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_aggregate_equals_brute_force_with_a_hot_key(spark):
     rnd = random.Random(7)
     rows = []
