@@ -197,3 +197,16 @@ def test_matches_are_scored_in_groups_and_never_shuffled(spark, monkeypatch):
     monkeypatch.setattr(scoring, "GROUP_WORDS", 20)
     monkeypatch.setattr(scoring, "BLOCK", 30)
     assert answers()[1:] == (matches, hits)
+
+
+def test_searches_of_the_feed_never_shuffle_texts(spark):
+    t = dt.datetime(2026, 3, 1)
+    feed = spark.createDataFrame([("i", 1, 10, "Red", "red fox", t)] * 2, INPUT_SCHEMAS["doc_feed"])
+    commits = spark.createDataFrame([("i", 10, t, "w")], INPUT_SCHEMAS["commit_log"])
+    fields = spark.createDataFrame([("i", f, n, True, True) for n, f in enumerate(("title", "body"))], INPUT_SCHEMAS["index_fields"])
+    index = search.index_from_feed(feed, commits, fields, spark.createDataFrame([("i", "red")], "index_id string, term string"))
+    words = search.document_words(index).select("doc_id", "term", "title_tf", "body_tf", "valid_from", "valid_to")
+    assert [tuple(r) for r in words.collect()] == [(1, "red", 1, 1, t, None)]
+    plan = search.with_intervals(index.postings, index)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Aggregate [" in line or "Window [" in line]
+    assert shuffled and not [line for line in shuffled if "body#" in line]
