@@ -11,7 +11,8 @@ from inkstone.operators import indexing, search
 from inkstone.operators.versions import distinct_commits, published_versions
 from inkstone.plans import catalog_jobs, corpus_jobs, index_jobs, index_store, search_jobs, storage_jobs
 from inkstone.plans.common import load
-from inkstone.session import checkpoint_root
+from inkstone.session import checkpoint_root, written
+from inkstone.sources.schemas import INPUT_SCHEMAS
 from inkstone.streaming import jobs as stream_jobs
 
 
@@ -159,3 +160,17 @@ def test_more_words_than_fit_in_a_list_find_their_documents(spark, tmp_path, dat
         index = index_store.read_index(spark, str(tmp_path / "index"), fields, asked)
         found.append(sorted(map(repr, search.batch_search(asked, index).collect())))
     assert found[0] == found[1] and found[0]
+
+
+def test_sorted_postings_do_not_count_words_again(spark):
+    versions = spark.createDataFrame(
+        [("i", 10, 1, "Red", "red fox, red hen"), ("i", 10, 2, None, "")],
+        "index_id string, commit_id long, doc_id long, title string, body string",
+    )
+    flags = [("i", f, n, True, True) for n, f in enumerate(("title", "body"))]
+    fields = spark.createDataFrame(flags, INPUT_SCHEMAS["index_fields"])
+    counted = written(indexing.counted_fields(versions, fields), _fresh(spark))
+    postings = index_store.index_tables(versions, fields, counted)["postings"]
+    assert "sort_array" not in postings._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.doc_id, r.field, r.term, r.tf, r.dl) for r in postings.collect()}
+    assert found == {(1, "title", "red", 1, 1), (1, "body", "red", 2, 4), (1, "body", "fox", 1, 4), (1, "body", "hen", 1, 4)}
