@@ -17,6 +17,7 @@ from inkstone.functions.text import has_word, token_count
 from inkstone.operators import indexing
 from inkstone.operators.intervals import overlap_counts
 from inkstone.operators.versions import (
+    VERSION_KEY,
     distinct_commits,
     distinct_feed,
     distinct_fields,
@@ -193,7 +194,9 @@ def snapshot_diff(
 def compact_index(spark: SparkSession, root: str) -> DataFrame:
     """Postings of the newest snapshot's winners only: one merged generation."""
     win, _, fields = _newest(spark, root)
-    return indexing.postings(win, fields).select(
+    # Words are counted once, as the postings are read several times to sort them.
+    counted = written(indexing.counted_fields(win, fields), new_run_folder(spark, "compacted-words"))
+    return counted.select(*VERSION_KEY, "field", "dl", F.inline("words")).select(
         "index_id", "doc_id", "field", "term", "commit_id", "tf", "dl"
     )
 

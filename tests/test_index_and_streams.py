@@ -174,3 +174,12 @@ def test_sorted_postings_do_not_count_words_again(spark):
     assert "sort_array" not in postings._jdf.queryExecution().optimizedPlan().toString()
     found = {(r.doc_id, r.field, r.term, r.tf, r.dl) for r in postings.collect()}
     assert found == {(1, "title", "red", 1, 1), (1, "body", "red", 2, 4), (1, "body", "fox", 1, 4), (1, "body", "hen", 1, 4)}
+
+
+def test_more_postings_are_sorted_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "SORTED_POSTINGS", 500)
+    rows = spark.range(6000).select(F.lit("a").alias("index_id"), (F.col("id") % 7).cast("string").alias("term"), F.col("id").alias("doc_id"))
+    keys = ["index_id", "term", "doc_id"]
+    parts = indexing.sorted_postings(rows, keys).rdd.glom().map(lambda part: [tuple(r) for r in part]).collect()
+    assert max(map(len, parts)) < 1000
+    assert [r for part in parts for r in part] == sorted(map(tuple, rows.collect()))
